@@ -7,12 +7,11 @@ date of the hour, and a merge rewrites only the dates it touches.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import floor_hour, hour_at, hour_index, ntz_literal
-from tidemark.workspace import materialize
+from tidemark.sources.versioned import read_current, write_version
 
 STORE_COLUMNS = ("zone_id", "ts", "trip_count", "is_actual", "feed_seq")
 
@@ -46,30 +45,27 @@ def actual_store(feed: DataFrame) -> DataFrame:
     return resolve_writes(feed)
 
 
-def merge_into_store(spark: SparkSession, feed: DataFrame, store_path: str) -> DataFrame:
+def merge_into_store(spark: SparkSession, feed: DataFrame, store_path: str, tag: str | None = None) -> None:
     """Upsert a batch of feed rows into the store at `store_path`.
 
-    Only the dates the batch touches are read back, merged and rewritten
-    (dynamic partition overwrite). The merged rows are checkpointed first, so
-    the write never reads the partitions it replaces. Replaying a batch, or the
-    store's own rows, leaves the store unchanged.
+    Only the dates the batch touches are read back, merged and written, as a
+    new version of those date partitions. Replaying a batch, or the store's
+    own rows, leaves the store's content unchanged.
     """
-    batch = resolve_writes(feed)
-    existing = _read_if_exists(spark, store_path)
-    if existing is not None:
+    batch = resolve_writes(feed).select(*STORE_COLUMNS)
+    current = read_current(spark, store_path, "date")
+    if current is not None:
         touched = batch.select(F.to_date("ts").alias("date")).distinct()
-        old = existing.join(touched, "date", "left_semi")
-        merged = resolve_writes(old.select(*STORE_COLUMNS).unionByName(batch.select(*STORE_COLUMNS)))
-    else:
-        merged = batch
-    merged = materialize(merged.withColumn("date", F.to_date("ts")))
-    with _dynamic_overwrite(spark):
-        merged.write.mode("overwrite").partitionBy("date").parquet(store_path)
-    return merged.drop("date")
+        old = current.join(touched, "date", "left_semi").select(*STORE_COLUMNS)
+        batch = resolve_writes(old.unionByName(batch)).select(*STORE_COLUMNS)
+    write_version(spark, batch.withColumn("date", F.to_date("ts")), store_path, "date", tag)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path).select(*STORE_COLUMNS)
+    current = read_current(spark, store_path, "date")
+    if current is None:
+        raise FileNotFoundError(f"no actuals store at {store_path}")
+    return current.select(*STORE_COLUMNS)
 
 
 def scan_actuals(store: DataFrame, start: str, end: str) -> DataFrame:
@@ -101,22 +97,3 @@ def hours_between(spark: SparkSession, start: str, end: str) -> DataFrame:
     lo = spark.range(1).select(hour_index(ntz_literal(start)).alias("lo"), hour_index(ntz_literal(end)).alias("hi"))
     hours = lo.select(F.explode(F.sequence("lo", F.col("hi") - 1)).alias("h"))
     return hours.select("h", hour_at(F.col("h")).alias("hour_ts"))
-
-
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-class _dynamic_overwrite:
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-
-    def __enter__(self):
-        self.old = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-    def __exit__(self, *exc):
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", self.old)
