@@ -169,6 +169,8 @@ def promote_and_rebaseline_rows(
     Returns one row per action taken.
     """
     store.set_champion(TRAIN.model_name, new_version, previous)
+    if "hour_ts" not in train_rows.columns:
+        train_rows = train_rows.withColumnRenamed("ts", "hour_ts")
     snap = profile.reference_snapshot(train_rows, new_version)
     save_snapshot(spark, snap.drop("version"), folder + "/reference_snapshots", new_version)
     joined = ctx.monitored_log(spark, data_dir, cfg)

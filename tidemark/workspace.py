@@ -53,3 +53,8 @@ def memoized(spark: SparkSession, key: tuple, build: Callable[[], DataFrame]) ->
         hit = materialize(build())
         _MEMO[full_key] = hit
     return hit
+
+
+def forget() -> None:
+    """Drop the memo of reused tables, so the next job rebuilds them."""
+    _MEMO.clear()
