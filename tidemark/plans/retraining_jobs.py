@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import MODEL_INPUTS, MonitorConfig, RetrainConfig, TrainConfig
-from tidemark.functions.time import ntz_literal
-from tidemark.operators import profile, retraining
-from tidemark.operators.correlation import long_pairs, spearman
+from tidemark.functions.time import ntz_as_utc, ntz_literal
+from tidemark.operators import alerts, drift, performance, profile, retraining
+from tidemark.operators.correlation import correlation_stability, long_pairs, sliding_spearman, spearman
 from tidemark.operators.model import fit_forecaster, predict
 from tidemark.plans import context as ctx
 from tidemark.plans import monitoring_jobs as mon
@@ -18,7 +18,7 @@ from tidemark.plans import serving_jobs as serving
 from tidemark.plans.profile_jobs import save_snapshot
 from tidemark.sources import registry
 from tidemark.sources.model_store import ModelStore
-from tidemark.workspace import memoized, new_folder
+from tidemark.workspace import materialize, memoized, new_folder
 
 RETRAIN = RetrainConfig()
 MONITOR = MonitorConfig()
@@ -78,13 +78,14 @@ def run_retrain_cycle(
     champion_version: str | None,
     cfg: RetrainConfig = RETRAIN,
     train_cfg: TrainConfig = TRAIN,
+    joined: DataFrame | None = None,
 ) -> tuple[dict, DataFrame | None]:
     """One attempt: split, fit a challenger with early stopping on the holdout, compare, register.
 
     Returns the event as a dict and, when promoted, the challenger's train rows
     so the caller can re-profile them.
     """
-    joined = ctx.monitored_log(spark, data_dir, MONITOR)
+    joined = joined if joined is not None else ctx.monitored_log(spark, data_dir, MONITOR)
     event = {"as_of": as_of, "attempted": True, "promoted": False, "champion_rmse": None, "challenger_rmse": None, "improvement_pct": None, "new_version": None}
     try:
         split = retraining.retrain_split(joined, as_of, MODEL_INPUTS, cfg)
@@ -215,3 +216,98 @@ def rescore_after(spark: SparkSession, data_dir: str, as_of: str = "2024-08-27 1
     rescored = predict(model, later.drop("predicted_demand").select(*[c for c in later.columns if c != "predicted_demand"]))
     rescored = rescored.withColumn("model_version", F.lit(new_version))
     return before.unionByName(rescored.select(*cols))
+
+
+# ------------------------------------------------------- backtest with retraining
+
+
+def alerts_with_reference(spark: SparkSession, joined: DataFrame, snap: DataFrame, baseline: DataFrame, cfg: MonitorConfig = MONITOR) -> DataFrame:
+    """The alert of every evaluation hour of `joined` against the given reference and baseline."""
+    probs = profile.reference_probabilities(snap)
+    counts = materialize(drift.window_bin_counts(joined, probs, snap, cfg))
+    shares = drift.bucket_current(counts, cfg.features + ("trip_count",))
+    first_h, last_h = drift.eval_range(cfg)
+    rho = sliding_spearman(long_pairs(joined, cfg.numeric_features), first_h, last_h, cfg.drift_window, min_pairs=cfg.correlation_min_pairs)
+    errors = performance.rolling_error(joined, spark, cfg)
+    hours = errors.where((F.col("window_hours") == max(cfg.error_windows)) & (F.col("n") > 0)).select("as_of")
+    table = alerts.alert_rollup(
+        hours,
+        drift.feature_psi(shares.where(F.col("feature").isin(list(cfg.features))), probs, cfg),
+        drift.null_rate_drift(counts, snap, cfg),
+        correlation_stability(rho, baseline, cfg.correlation_threshold, cfg.correlation_min_abs),
+        drift.label_kl(shares, probs, cfg),
+        performance.bias_streak(performance.zone_bias(joined, cfg), cfg),
+        performance.calibration_error(joined, cfg),
+        performance.variance_band(joined, spark, cfg),
+        cfg,
+    )
+    return materialize(table)
+
+
+def monitor_with_retraining(spark: SparkSession, data_dir: str, cfg: MonitorConfig = MONITOR, rcfg: RetrainConfig = RETRAIN) -> DataFrame:
+    """Backtest the alerts with cooldown-gated retrain attempts and baseline swaps.
+
+    Every hour's alert comes from one plan per champion tenure. The loop runs
+    on the driver over attempts only: at the first eligible fired hour a
+    challenger is trained on the 30 days before it; on promotion, later
+    forecasts are rescored by the new champion, its training rows become the
+    reference, the correlation baseline is re-measured over the hours after
+    the promotion, and the alerts after it are recomputed.
+    """
+    folder = new_folder(spark, "monitor_with_retraining")
+    store = ModelStore(spark, folder + "/models")
+    events_table = ctx.raw(spark, data_dir, "registry_events")
+    start = cfg.eval_start
+    promotions = [r["promoted_at"] for r in registry.promotions(events_table).where(F.col("promoted_at") <= F.lit(start).cast("timestamp")).collect()]
+    attempts = [r["registered_at"] for r in registry.registrations(events_table).where(F.col("registered_at") <= F.lit(start).cast("timestamp")).collect()]
+    champion = champion_at(spark, data_dir, start) or "1"
+    joined = ctx.monitored_log(spark, data_dir, cfg)
+    current = alerts_with_reference(spark, joined, ctx.snapshot(spark, data_dir), ctx.correlation_baseline(spark, data_dir, cfg), cfg)
+    segments, events = [], []
+    seg_start, search_after = None, None
+    while True:
+        prom = spark.createDataFrame([(t,) for t in promotions], "promoted_at timestamp")
+        att = spark.createDataFrame([(t,) for t in attempts], "attempted_at timestamp")
+        pool = current if search_after is None else current.where(F.col("as_of") > F.lit(search_after))
+        nxt = retraining.cooldown_reasons(pool, prom, att, rcfg).where("eligible").select(F.min("as_of")).first()[0]
+        if nxt is None:
+            break
+        as_of = nxt.strftime("%Y-%m-%d %H:%M:%S")
+        event, train_rows = run_retrain_cycle(spark, data_dir, as_of, store, champion, rcfg, joined=joined)
+        events.append(event)
+        instant = spark.range(1).select(F.lit(as_of).cast("timestamp_ntz").alias("t")).select(ntz_as_utc(F.col("t"))).first()[0]
+        attempts.append(instant)
+        search_after = nxt
+        if not event["promoted"]:
+            continue
+        upto = current.where(F.col("as_of") <= F.lit(nxt)) if seg_start is None else current.where((F.col("as_of") > F.lit(seg_start)) & (F.col("as_of") <= F.lit(nxt)))
+        segments.append(upto.withColumn("champion_version", F.lit(champion)))
+        champion = event["new_version"]
+        promotions.append(instant)
+        model = store.load(TRAIN.model_name, champion)
+        later = joined.where(F.col("ts") > F.lit(nxt))
+        rescored = predict(model, later.drop("predicted_demand")).withColumn("model_version", F.lit(champion))
+        joined = materialize(joined.where(F.col("ts") <= F.lit(nxt)).unionByName(rescored.select(*joined.columns)))
+        snap = profile.reference_snapshot(train_rows.withColumnRenamed("ts", "hour_ts"), champion)
+        after = joined.where((F.col("ts") > F.lit(nxt)) & (F.col("ts") <= F.lit(nxt) + F.expr(f"INTERVAL {cfg.baseline_hours} HOURS")))
+        baseline = spearman(long_pairs(after, cfg.numeric_features), ["feature"], cfg.correlation_min_pairs).where(F.col("rho").isNotNull())
+        current = alerts_with_reference(spark, joined, snap, baseline, cfg)
+        seg_start = nxt
+    tail = current if seg_start is None else current.where(F.col("as_of") > F.lit(seg_start))
+    segments.append(tail.withColumn("champion_version", F.lit(champion)))
+    out = segments[0]
+    for seg in segments[1:]:
+        out = out.unionByName(seg)
+    ev = event_frame(spark, events) if events else spark.createDataFrame([], EVENT_SCHEMA)
+    ev.write.mode("append").json(folder + "/retrain_events")
+    marks = ev.select("as_of", F.lit(True).alias("attempted"), "outcome", "new_version")
+    return out.join(marks, "as_of", "left").select(
+        "as_of",
+        "champion_version",
+        "drift_breached",
+        "performance_degraded",
+        "retrain_trigger_fired",
+        F.coalesce(F.col("attempted"), F.lit(False)).alias("attempted"),
+        "outcome",
+        "new_version",
+    )
