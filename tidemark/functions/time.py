@@ -51,6 +51,21 @@ def ntz_literal(value: str | datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def utc_literal(value: str | datetime) -> Column:
+    """The instant of a naive literal time read as UTC, whatever the session zone."""
+    return ntz_as_utc(ntz_literal(value))
+
+
+def instant_hours(ts: Column) -> Column:
+    """Whole hours since the epoch of an instant (a zoned timestamp)."""
+    return F.floor(F.unix_seconds(ts) / 3600).cast("bigint")
+
+
+def week_start(ts: Column) -> Column:
+    """Monday 00:00 of the week holding a naive time."""
+    return F.date_sub(F.to_date(ts), F.weekday(ts)).cast("timestamp_ntz")
+
+
 def hour_index_of(value: str | datetime) -> int:
     """Hour index of a literal time, computed on the driver."""
     if isinstance(value, str):

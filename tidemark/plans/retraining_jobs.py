@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import MODEL_INPUTS, MonitorConfig, RetrainConfig, TrainConfig
-from tidemark.functions.time import ntz_as_utc, ntz_literal
+from tidemark.functions.time import ntz_literal, utc_literal
 from tidemark.operators import alerts, drift, performance, profile, retraining
 from tidemark.operators.correlation import correlation_stability, long_pairs, sliding_spearman, spearman
 from tidemark.operators.model import fit_forecaster, predict
@@ -65,7 +65,7 @@ def retrain_schedule(spark: SparkSession, data_dir: str, cfg: RetrainConfig = RE
 
 def champion_at(spark: SparkSession, data_dir: str, instant: str, model_name: str = TRAIN.model_name) -> str | None:
     timeline = serving.champion_timeline(spark, data_dir).where(F.col("model_name") == model_name)
-    at = F.lit(instant).cast("timestamp")
+    at = utc_literal(instant)
     row = timeline.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).select("version").first()
     return row["version"] if row else None
 
@@ -258,8 +258,8 @@ def monitor_with_retraining(spark: SparkSession, data_dir: str, cfg: MonitorConf
     store = ModelStore(spark, folder + "/models")
     events_table = ctx.raw(spark, data_dir, "registry_events")
     start = cfg.eval_start
-    promotions = [r["promoted_at"] for r in registry.promotions(events_table).where(F.col("promoted_at") <= F.lit(start).cast("timestamp")).collect()]
-    attempts = [r["registered_at"] for r in registry.registrations(events_table).where(F.col("registered_at") <= F.lit(start).cast("timestamp")).collect()]
+    promotions = [r["promoted_at"] for r in registry.promotions(events_table).where(F.col("promoted_at") <= utc_literal(start)).collect()]
+    attempts = [r["registered_at"] for r in registry.registrations(events_table).where(F.col("registered_at") <= utc_literal(start)).collect()]
     champion = champion_at(spark, data_dir, start) or "1"
     joined = ctx.monitored_log(spark, data_dir, cfg)
     current = alerts_with_reference(spark, joined, ctx.snapshot(spark, data_dir), ctx.correlation_baseline(spark, data_dir, cfg), cfg)
@@ -268,32 +268,33 @@ def monitor_with_retraining(spark: SparkSession, data_dir: str, cfg: MonitorConf
     while True:
         prom = spark.createDataFrame([(t,) for t in promotions], "promoted_at timestamp")
         att = spark.createDataFrame([(t,) for t in attempts], "attempted_at timestamp")
-        pool = current if search_after is None else current.where(F.col("as_of") > F.lit(search_after))
+        pool = current if search_after is None else current.where(F.col("as_of") > ntz_literal(search_after))
         nxt = retraining.cooldown_reasons(pool, prom, att, rcfg).where("eligible").select(F.min("as_of")).first()[0]
         if nxt is None:
             break
         as_of = nxt.strftime("%Y-%m-%d %H:%M:%S")
+        hour = ntz_literal(as_of)
         event, train_rows = run_retrain_cycle(spark, data_dir, as_of, store, champion, rcfg, joined=joined)
         events.append(event)
-        instant = spark.range(1).select(F.lit(as_of).cast("timestamp_ntz").alias("t")).select(ntz_as_utc(F.col("t"))).first()[0]
+        instant = spark.range(1).select(utc_literal(as_of)).first()[0]
         attempts.append(instant)
         search_after = nxt
         if not event["promoted"]:
             continue
-        upto = current.where(F.col("as_of") <= F.lit(nxt)) if seg_start is None else current.where((F.col("as_of") > F.lit(seg_start)) & (F.col("as_of") <= F.lit(nxt)))
+        upto = current.where(F.col("as_of") <= hour) if seg_start is None else current.where((F.col("as_of") > ntz_literal(seg_start)) & (F.col("as_of") <= hour))
         segments.append(upto.withColumn("champion_version", F.lit(champion)))
         champion = event["new_version"]
         promotions.append(instant)
         model = store.load(TRAIN.model_name, champion)
-        later = joined.where(F.col("ts") > F.lit(nxt))
+        later = joined.where(F.col("ts") > hour)
         rescored = predict(model, later.drop("predicted_demand")).withColumn("model_version", F.lit(champion))
-        joined = materialize(joined.where(F.col("ts") <= F.lit(nxt)).unionByName(rescored.select(*joined.columns)))
+        joined = materialize(joined.where(F.col("ts") <= hour).unionByName(rescored.select(*joined.columns)))
         snap = profile.reference_snapshot(train_rows.withColumnRenamed("ts", "hour_ts"), champion)
-        after = joined.where((F.col("ts") > F.lit(nxt)) & (F.col("ts") <= F.lit(nxt) + F.expr(f"INTERVAL {cfg.baseline_hours} HOURS")))
+        after = joined.where((F.col("ts") > hour) & (F.col("ts") <= F.timestamp_add("HOUR", F.lit(cfg.baseline_hours), hour)))
         baseline = spearman(long_pairs(after, cfg.numeric_features), ["feature"], cfg.correlation_min_pairs).where(F.col("rho").isNotNull())
         current = alerts_with_reference(spark, joined, snap, baseline, cfg)
         seg_start = nxt
-    tail = current if seg_start is None else current.where(F.col("as_of") > F.lit(seg_start))
+    tail = current if seg_start is None else current.where(F.col("as_of") > ntz_literal(seg_start))
     segments.append(tail.withColumn("champion_version", F.lit(champion)))
     out = segments[0]
     for seg in segments[1:]:

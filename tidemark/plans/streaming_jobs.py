@@ -108,9 +108,9 @@ def incremental_monitor(spark: SparkSession, data_dir: str, cfg: MonitorConfig =
             done = sinks.read_metrics(spark, history_path).select(F.max("as_of")).first()[0]
         except FileNotFoundError:
             done = None
-        hours = F.col("as_of") <= F.lit(newest).cast("timestamp_ntz")
+        hours = F.col("as_of") <= ntz_literal(newest)
         if done is not None:
-            hours = hours & (F.col("as_of") > F.lit(done).cast("timestamp_ntz"))
+            hours = hours & (F.col("as_of") > ntz_literal(done))
         new_rows = all_metrics.where(hours)
         if new_rows.isEmpty():
             return

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.config import MonitorConfig
-from tidemark.functions.time import floor_hour, hour_at, hour_index, ntz_as_utc
+from tidemark.functions.time import floor_hour, hour_at, hour_index, instant_hours, ntz_as_utc
 from tidemark.sources import actuals
 from tidemark.sources.trips import keep_condition
 from tidemark.streaming.sources import drain
@@ -70,8 +70,7 @@ def latest_counts(spark: SparkSession, sink_path: str) -> DataFrame:
     """The last emitted count of every (zone, hour) of an hourly-count sink."""
     rows = spark.read.parquet(sink_path)
     last = rows.groupBy("zone_id", "window_start").agg(F.max_by("trip_count", "batch_id").alias("trip_count"))
-    ts = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp"), F.col("window_start"))
-    return last.select("zone_id", hour_at(ts).alias("hour_ts"), F.col("trip_count").cast("bigint").alias("trip_count"))
+    return last.select("zone_id", hour_at(instant_hours(F.col("window_start"))).alias("hour_ts"), F.col("trip_count").cast("bigint").alias("trip_count"))
 
 
 def joined_log_stream(log: DataFrame, feed: DataFrame, sink_path: str, checkpoint: str, lateness_days: int = 30):
@@ -96,7 +95,7 @@ def joined_log_stream(log: DataFrame, feed: DataFrame, sink_path: str, checkpoin
     joined = forecasts.join(settled, (F.col("zone_id") == F.col("a_zone")) & (F.col("f_hour") == F.col("a_hour")), "inner")
     out = joined.select(
         "zone_id",
-        hour_at(F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp"), F.col("f_hour"))).alias("ts"),
+        hour_at(instant_hours(F.col("f_hour"))).alias("ts"),
         "predicted_demand",
         "model_version",
         "trip_count",

@@ -42,7 +42,10 @@ def table_folder(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a reused intermediate with a reliable checkpoint."""
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def memoized(spark: SparkSession, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
