@@ -121,14 +121,22 @@ def test_spearman_ranks_ties_by_average(spark):
 
 def test_sliding_spearman_matches_each_window(spark):
     random.seed(9)
-    rows = [("f", h, float(random.randint(0, 4)), random.random() + h % 3) for h in range(120) for _ in range(3)]
-    df = spark.createDataFrame(rows, "feature string, h long, x double, y double")
-    out = correlation.sliding_spearman(df, 40, 119, 30, stride=1, block=7)
-    got = {r["as_of_h"]: r["rho"] for r in out.collect()}
-    assert sorted(got) == list(range(40, 120))
-    for a in (40, 41, 77, 119):
-        w = [(x, y) for (_, h, x, y) in rows if a - 30 < h <= a]
-        assert got[a] == pytest.approx(_brute_spearman([p[0] for p in w], [p[1] for p in w]), abs=1e-9)
+    base = datetime(2024, 7, 1)
+    rows = []
+    for h in range(120):
+        for _ in range(3):
+            x = float(random.randint(0, 4))
+            rows.append((base + timedelta(hours=h), x, None if random.random() < 0.2 else random.random(), random.random() + h % 3))
+    df = spark.createDataFrame(rows, "ts timestamp_ntz, a double, b double, predicted_demand double")
+    h0 = int((base - datetime(1970, 1, 1)).total_seconds() // 3600)
+    out = correlation.sliding_spearman(df, ("a", "b"), h0 + 40, h0 + 119, 30, stride=1, block=7)
+    got = {(r["feature"], r["as_of_h"] - h0): (r["n_pairs"], r["rho"]) for r in out.collect()}
+    assert sorted(k for (f, k) in got if f == "a") == list(range(40, 120))
+    for f, col in (("a", 1), ("b", 2)):
+        for a in (40, 41, 77, 119):
+            w = [(r[col], r[3]) for r in rows if a - 30 < (r[0] - base).total_seconds() // 3600 <= a and r[col] is not None]
+            assert got[(f, a)][0] == len(w)
+            assert got[(f, a)][1] == pytest.approx(_brute_spearman([p[0] for p in w], [p[1] for p in w]), abs=1e-9)
 
 
 def test_exempt_psi_breach_does_not_raise_drift(spark):

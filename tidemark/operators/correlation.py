@@ -7,8 +7,8 @@ sorts a whole feature.
 
 Over sliding windows, ranks depend on the window, so partial sums cannot be
 merged. Rows are copied to blocks of evaluation hours (one copy per block
-they touch rather than one per window). Each (feature, block) group, whose
-size is bounded by the window length, then ranks its windows with pandas.
+they touch rather than one per window). Each block group, whose size is
+bounded by the window length, then ranks its windows with NumPy.
 """
 
 from __future__ import annotations
@@ -57,61 +57,84 @@ def spearman(pairs: DataFrame, groups: list[str], min_pairs: int = 10) -> DataFr
 
 
 def sliding_spearman(
-    pairs: DataFrame,
+    joined: DataFrame,
+    features: tuple[str, ...],
     first_h: int,
     last_h: int,
     window: int,
     stride: int = 1,
     block: int = 24,
     min_pairs: int = 10,
+    y: str = "predicted_demand",
 ) -> DataFrame:
     """(feature, as_of_h, n_pairs, rho) for as_of = first_h + k·stride <= last_h.
 
-    The window of as_of holds rows with as_of − window < h <= as_of.
+    The window of as_of holds rows with as_of − window < h <= as_of. Rows keep
+    all inputs side by side, so the forecast's ranks in a window are computed
+    once and shared by every input without missing values there.
     """
     e0 = first_h
-    lo_b = (F.greatest(F.col("h"), F.lit(e0)) - e0) / block
-    hi_b = (F.least(F.col("h") + window - 1, F.lit(last_h)) - e0) / block
-    useful = pairs.where((F.col("h") + window - 1 >= e0) & (F.col("h") <= last_h))
-    blocks = useful.select(
-        "feature", "h", "x", "y", F.explode(F.sequence(F.floor(lo_b), F.floor(hi_b))).alias("blk")
-    )
-
-    def window_rho(x: np.ndarray, y: np.ndarray) -> float | None:
+    h = hour_index(F.col("ts"))
+    rows = joined.select(h.alias("h"), F.col(y).cast("double").alias("_y"), *[F.col(f).cast("double").alias(f) for f in features])
+    rows = rows.where(F.col("_y").isNotNull() & ~F.isnan("_y"))
+    useful = rows.where((F.col("h") + window - 1 >= e0) & (F.col("h") <= last_h))
+    lo_b = F.floor((F.greatest(F.col("h"), F.lit(e0)) - e0) / block)
+    hi_b = F.floor((F.least(F.col("h") + window - 1, F.lit(last_h)) - e0) / block)
+    blocks = useful.withColumn("blk", F.explode(F.sequence(lo_b, hi_b)))
+    names = list(features)
+
+    def average_rank(v: np.ndarray) -> np.ndarray:
         # Defined here so the grouped function ships by value to the Python workers.
-        if len(x) < min_pairs:
-            return None
-        rx = pd.Series(x).rank(method="average").to_numpy()
-        ry = pd.Series(y).rank(method="average").to_numpy()
+        order = np.argsort(v, kind="mergesort")
+        s = v[order]
+        edges = np.flatnonzero(np.concatenate(([True], s[1:] != s[:-1], [True])))
+        ranks = np.empty(len(v))
+        ranks[order] = np.repeat((edges[:-1] + edges[1:] + 1) / 2.0, np.diff(edges))
+        return ranks
+
+    def pearson(rx: np.ndarray, ry: np.ndarray) -> float | None:
         dx = rx - rx.mean()
         dy = ry - ry.mean()
         den = np.sqrt((dx * dx).sum() * (dy * dy).sum())
-        if den == 0.0:
-            return None
-        return float((dx * dy).sum() / den)
+        return None if den == 0.0 else float((dx * dy).sum() / den)
 
     def per_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        feature = pdf["feature"].iloc[0]
         blk = int(pdf["blk"].iloc[0])
         pdf = pdf.sort_values("h", kind="stable")
-        h = pdf["h"].to_numpy()
-        x = pdf["x"].to_numpy()
-        y = pdf["y"].to_numpy()
+        hs = pdf["h"].to_numpy()
+        ys = pdf["_y"].to_numpy(dtype=float)
+        xs = {f: pdf[f].to_numpy(dtype=float) for f in names}
         out = []
         start = e0 + blk * block
         for a in range(start, min(start + block, last_h + 1)):
             if (a - e0) % stride:
                 continue
-            lo = np.searchsorted(h, a - window, side="right")
-            hi = np.searchsorted(h, a, side="right")
-            n = hi - lo
-            if n == 0:
+            lo = np.searchsorted(hs, a - window, side="right")
+            hi = np.searchsorted(hs, a, side="right")
+            if hi == lo:
                 continue
-            out.append((feature, a, n, window_rho(x[lo:hi], y[lo:hi])))
+            y_win = ys[lo:hi]
+            ry_all = None
+            for f in names:
+                x_win = xs[f][lo:hi]
+                ok = ~np.isnan(x_win)
+                n = int(ok.sum())
+                if n == 0:
+                    continue
+                if n < min_pairs:
+                    out.append((f, a, n, None))
+                    continue
+                if n == len(x_win):
+                    if ry_all is None:
+                        ry_all = average_rank(y_win)
+                    ry, rx = ry_all, average_rank(x_win)
+                else:
+                    ry, rx = average_rank(y_win[ok]), average_rank(x_win[ok])
+                out.append((f, a, n, pearson(rx, ry)))
         return pd.DataFrame(out, columns=["feature", "as_of_h", "n_pairs", "rho"])
 
     schema = "feature string, as_of_h long, n_pairs long, rho double"
-    return blocks.groupBy("feature", "blk").applyInPandas(per_block, schema)
+    return blocks.groupBy("blk").applyInPandas(per_block, schema)
 
 
 def correlation_stability(current: DataFrame, baseline: DataFrame, threshold: float, min_abs: float) -> DataFrame:

@@ -141,7 +141,7 @@ def sliding_rho(spark: SparkSession, data_dir: str, cfg: MonitorConfig, stride:
         if sample_rate is not None:
             j = hash_sample(j, sample_rate)
         first_h, last_h = drift.eval_range(cfg)
-        return sliding_spearman(long_pairs(j, cfg.numeric_features), first_h, last_h, cfg.drift_window, stride, min_pairs=cfg.correlation_min_pairs)
+        return sliding_spearman(j, cfg.numeric_features, first_h, last_h, cfg.drift_window, stride, min_pairs=cfg.correlation_min_pairs)
 
     return memoized(spark, ("sliding_rho", data_dir, cfg, stride, sample_rate), build)
 

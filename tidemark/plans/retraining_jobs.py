@@ -227,7 +227,7 @@ def alerts_with_reference(spark: SparkSession, joined: DataFrame, snap: DataFram
     counts = materialize(drift.window_bin_counts(joined, probs, snap, cfg))
     shares = drift.bucket_current(counts, cfg.features + ("trip_count",))
     first_h, last_h = drift.eval_range(cfg)
-    rho = sliding_spearman(long_pairs(joined, cfg.numeric_features), first_h, last_h, cfg.drift_window, min_pairs=cfg.correlation_min_pairs)
+    rho = sliding_spearman(joined, cfg.numeric_features, first_h, last_h, cfg.drift_window, min_pairs=cfg.correlation_min_pairs)
     errors = performance.rolling_error(joined, spark, cfg)
     hours = errors.where((F.col("window_hours") == max(cfg.error_windows)) & (F.col("n") > 0)).select("as_of")
     table = alerts.alert_rollup(
