@@ -62,25 +62,47 @@ def monitor_hour(spark: SparkSession, data_dir: str, as_of: str = "2024-09-01 00
     return rows
 
 
-def upsert_metrics(
-    spark: SparkSession, data_dir: str, start: str = "2024-09-01 00:00:00", end: str = "2024-09-02 00:00:00", cfg: MonitorConfig = MONITOR
-) -> DataFrame:
-    """Write the metric rows of [start, end) twice into one history; the second run replaces the first."""
-    rows = metrics_history(spark, data_dir, cfg).where((F.col("as_of") >= ntz_literal(start)) & (F.col("as_of") < ntz_literal(end)))
-    path = new_folder(spark, "metrics_history") + "/metrics"
-    sinks.upsert_metrics(spark, rows, path)
-    return sinks.upsert_metrics(spark, rows, path)
+UPSERT_START = "2024-09-01 00:00:00"
+UPSERT_END = "2024-09-02 00:00:00"
+
+_RUNS: dict[tuple, tuple[DataFrame, str]] = {}
+
+
+def hourly_runs(spark: SparkSession, data_dir: str, start: str = UPSERT_START, end: str = UPSERT_END, runs: int = 2, cfg: MonitorConfig = MONITOR) -> tuple[DataFrame, str]:
+    """Run the hourly monitor for [start, end) `runs` times into one history and one alert log.
+
+    Each run upserts its metric rows by as_of and appends one alert line per
+    hour, as the scheduled monitor does. Returns the history and the alert
+    log folder; built once per application.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, start, end, runs, cfg)
+    if key not in _RUNS:
+        hours = (F.col("as_of") >= ntz_literal(start)) & (F.col("as_of") < ntz_literal(end))
+        rows = metrics_history(spark, data_dir, cfg).where(hours)
+        lines = mon.alert_table(spark, data_dir, cfg).where(hours).orderBy("as_of")
+        folder = new_folder(spark, "hourly_runs")
+        history = None
+        for _ in range(runs):
+            history = sinks.upsert_metrics(spark, rows, folder + "/metrics")
+            sinks.append_alerts(lines, folder + "/alerts")
+        _RUNS[key] = (history, folder + "/alerts")
+    return _RUNS[key]
+
+
+def upsert_metrics(spark: SparkSession, data_dir: str, start: str = UPSERT_START, end: str = UPSERT_END, cfg: MonitorConfig = MONITOR) -> DataFrame:
+    """The history after the hourly monitor wrote [start, end) twice; the second run replaces the first."""
+    return hourly_runs(spark, data_dir, start, end, 2, cfg)[0]
 
 
 def metric_samples(spark: SparkSession, data_dir: str, cfg: MonitorConfig = MONITOR) -> DataFrame:
-    return reports.metric_samples(metrics_history(spark, data_dir, cfg))
+    """Gauge samples of the metrics history written by the hourly runs."""
+    return reports.metric_samples(upsert_metrics(spark, data_dir, cfg=cfg))
 
 
 def latest_metrics(spark: SparkSession, data_dir: str, cfg: MonitorConfig = MONITOR) -> DataFrame:
     """Samples of the newest hour, with the alert flags of the last appended alert line."""
-    folder = new_folder(spark, "latest_metrics")
-    sinks.append_alerts(mon.alert_table(spark, data_dir, cfg).orderBy("as_of"), folder + "/alerts")
-    log = sinks.read_alerts(spark, folder + "/alerts", ALERT_SCHEMA)
+    _, alert_path = hourly_runs(spark, data_dir, cfg=cfg)
+    log = sinks.read_alerts(spark, alert_path, ALERT_SCHEMA)
     last = log.select(F.max_by(F.struct("drift_breached", "performance_degraded", "retrain_trigger_fired"), F.struct("appended_at", "append_seq")).alias("a"))
     flags = last.select(
         F.inline(
@@ -126,16 +148,16 @@ def noisy_zones(spark: SparkSession, data_dir: str, cfg: MonitorConfig = MONITOR
     return reports.noisy_zones(ctx.streaks(spark, data_dir, cfg), ctx.calibration(spark, data_dir, cfg), settled)
 
 
-def export_openmetrics(spark: SparkSession, data_dir: str, cfg: MonitorConfig = MONITOR, events: DataFrame | None = None) -> DataFrame:
-    """Metric and retrain samples as one OpenMetrics text file, LF line endings."""
+def export_openmetrics(spark: SparkSession, data_dir: str, cfg: MonitorConfig = MONITOR) -> DataFrame:
+    """Metric samples and retrain-event samples as one OpenMetrics text file, LF line endings."""
+    from tidemark.plans.retraining_jobs import retrain_event_samples
+
     samples = metric_samples(spark, data_dir, cfg)
-    if events is not None:
-        extra = reports.retrain_event_samples(events).select("family", F.create_map().cast("map<string,string>").alias("labels"), "value", "epoch_s")
-        samples = samples.unionByName(extra)
-    lines = reports.openmetrics_lines(samples)
+    extra = retrain_event_samples(spark, data_dir).select("family", F.create_map().cast("map<string,string>").alias("labels"), "value", "epoch_s")
+    lines = reports.openmetrics_lines(samples.unionByName(extra))
     numbered = sinks.consecutive_line_numbers(lines, [F.col(c) for c in ("is_eof", "family", "kind", "label_text", "epoch_s")])
     out = numbered.select("line_no", "line")
     folder = new_folder(spark, "openmetrics")
-    # One file is the import format; the lines are hours × metrics, not raw rows.
+    # One file is the import format; its lines are hours × metrics, not raw rows.
     out.orderBy("line_no").select("line").coalesce(1).write.option("lineSep", "\n").text(folder)
     return out
