@@ -486,6 +486,46 @@ RANK_FEATURES_BY_PSI_SQL = _select(
          FROM shares WHERE feature IN {MONITORED} GROUP BY ALL) GROUP BY feature)""",
 )
 
+NOISY_ZONES_SQL = _select(
+    f"""{ZONE_BIAS_CTE},
+runs AS (
+  SELECT zone_id, as_of, date_diff('hour', TIMESTAMP '1970-01-01', as_of) - row_number() OVER (PARTITION BY zone_id ORDER BY as_of) AS run
+  FROM bias WHERE breached),
+streaks AS (SELECT zone_id, as_of, row_number() OVER (PARTITION BY zone_id, run ORDER BY as_of) AS streak FROM runs),
+cal AS (
+  SELECT e.as_of, j.zone_id, avg(j.predicted_demand) AS mp, avg(j.trip_count) AS ma
+  FROM ev e JOIN joined j ON j.ts > e.as_of - INTERVAL 24 HOUR AND j.ts <= e.as_of GROUP BY ALL),
+flags AS (
+  SELECT 'bias' AS kind, zone_id, as_of FROM streaks WHERE streak >= 3
+  UNION ALL
+  SELECT 'calibration', zone_id, as_of FROM cal WHERE ma >= 5 AND abs(mp - ma) / ma > 0.10),
+per_zone AS (SELECT kind, zone_id, count(*) AS hours_flagged FROM flags GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY kind ORDER BY hours_flagged DESC, zone_id) AS rank,
+         count(*) OVER (PARTITION BY kind) AS n_ever_flagged
+  FROM per_zone),
+volume AS (SELECT zone_id, avg(trip_count) AS mean_volume FROM settled GROUP BY zone_id)""",
+    """SELECT r.kind, CAST(r.rank AS INTEGER) AS rank, r.zone_id, r.hours_flagged, v.mean_volume, r.n_ever_flagged
+       FROM ranked r LEFT JOIN volume v ON v.zone_id = r.zone_id WHERE r.rank <= 15""",
+)
+
+_NUMERIC_LIST = "(" + ", ".join(f"'{c}'" for c in _NUMERIC) + ")"
+
+PERIOD_COMPARISON_SQL = _select(
+    f"""{PROFILE_CTE},
+{JOINED_CTE},
+joined_long AS ({_unpivot('joined', _NUMERIC, 'ts')}),
+periods AS (
+  SELECT CASE WHEN ts >= TIMESTAMP '2024-07-08' AND ts < TIMESTAMP '2024-08-20' THEN 'before'
+              WHEN ts >= TIMESTAMP '2024-08-20' AND ts < TIMESTAMP '2024-10-01' THEN 'after' END AS period, feature, value
+  FROM joined_long)""",
+    f"""SELECT period, feature, count(value) AS n, min(value) AS min, avg(value) AS mean, max(value) AS max, count(DISTINCT value) AS n_distinct
+       FROM periods WHERE period IS NOT NULL GROUP BY ALL
+       UNION ALL
+       SELECT 'reference', feature, count(value), min(value), avg(value), max(value), CAST(NULL AS BIGINT)
+       FROM train_long WHERE feature IN {_NUMERIC_LIST} GROUP BY feature""",
+)
+
 # Query name -> statement, for the tests that compare each job with its SQL.
 BY_QUERY = {
     "hourly_demand": HOURLY_DEMAND_SQL,
@@ -531,4 +571,6 @@ BY_QUERY = {
     "point_in_time_features": POINT_IN_TIME_FEATURES_SQL,
     "monthly_psi": MONTHLY_PSI_SQL,
     "rank_features_by_psi": RANK_FEATURES_BY_PSI_SQL,
+    "noisy_zones": NOISY_ZONES_SQL,
+    "period_comparison": PERIOD_COMPARISON_SQL,
 }
