@@ -142,8 +142,14 @@ def point_in_time_inputs(pairs: DataFrame, store: DataFrame, weather: DataFrame)
     Pairs without full history or without a weather row for the hour get no
     row; NULL weather values pass.
     """
-    hist = next_hour_inputs(store)
     keyed = pairs.withColumn("h", hour_index(F.col("hour_ts")))
+    # Only history the requested hours can reach enters the window: a scalar
+    # bound per side, so scoring a few recent hours never sorts all history.
+    reach = max(max(LAGS), max(ROLLING_WINDOWS))
+    lo = keyed.select(F.min("h")).scalar() - reach
+    hi = keyed.select(F.max("h")).scalar()
+    t = hour_index(F.col("ts"))
+    hist = next_hour_inputs(store.where((t >= lo) & (t < hi)))
     joined = keyed.join(hist, ["zone_id", "h"], "inner").drop("h")
     with_weather = joined.join(weather.select("hour_ts", *WEATHER_COLUMNS), "hour_ts", "inner")
     return add_calendar(with_weather)
