@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import near_duplicates, quality_rules
+from tidemark.llm import byte_pairs, decontaminate, near_duplicates, quality_rules, repeated_text
 from tidemark.sources.tables import read_table
 
 
@@ -24,3 +26,38 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         (~base).alias("base_failed"),
         (base & quality_rules.passes(quality_rules.QUALITY_RULES)).alias("kept"),
     )
+
+
+def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's BPE ids and their decoded text, as counts and digests."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", byte_pairs.encode(F.col("text"), path).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+    )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words inside benchmark passages, and which items they come from."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontaminate.mark_contaminated(documents, read_table(spark, data_dir, "benchmark"))
+    names = F.array_sort(F.transform("found.items", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id",
+        "found.n_words",
+        "found.n_hit",
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        "found.contaminated",
+        F.size("found.near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes that an earlier document has too, and a digest of the rest."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = repeated_text.remove_repeats(documents)
+    return kept.select("doc_id", "kept.n_bytes", "kept.n_removed", "kept.n_spans", F.sha2("kept.rest", 256).alias("kept_sha256"))
