@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_pairs, decontaminate, near_duplicates, quality_rules, repeated_text
+from tidemark.llm import (
+    byte_pairs,
+    decontaminate,
+    language_id,
+    license_scan,
+    main_text,
+    near_duplicates,
+    quality_rules,
+    repeated_text,
+    secret_scan,
+)
 from tidemark.sources.tables import read_table
 
 
@@ -61,3 +71,50 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     kept = repeated_text.remove_repeats(documents)
     return kept.select("doc_id", "kept.n_bytes", "kept.n_removed", "kept.n_spans", F.sha2("kept.rest", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", main_text.extract(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's credentials: counts by pattern, and all spans as kind:start:end."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    network = secret_scan.train(documents)
+    found = documents.select("doc_id", secret_scan.secrets(F.col("text"), network).alias("spans"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, secret_scan.KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from two thirds of the labelled documents."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language_id.train(documents.where(~held_out))
+    found = documents.select("doc_id", held_out.alias("held_out"), language_id.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence notices: how many, where, and of which licences."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scanned = license_scan.scan_licenses(documents, license_scan.word_weights(documents))
+    whole = F.filter("licenses.matches", lambda m: m["whole"])
+    found = scanned.select("doc_id", "licenses.n_words", F.col("licenses.matches").alias("matches"), whole.alias("whole"))
+    base = found.withColumn("base", F.filter("whole", lambda m: m["base"]))
+    named = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    starts = F.transform("base", lambda m: m["start"])
+    return base.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        named("base").alias("base_labels"),
+        named("whole").alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["score"])), F.lit(0.0)).alias("score"),
+    )
