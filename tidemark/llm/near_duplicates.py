@@ -132,6 +132,13 @@ def components(edges: DataFrame) -> DataFrame:
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _groups(each: DataFrame, max_bits: int) -> DataFrame:
+    """(print, root): fingerprints of the same group have equal roots."""
+    prints = each.select("print").distinct()
+    roots = components(links(prints, max_bits))
+    return prints.join(roots, prints["print"] == roots["node"], "left").select("print", F.coalesce("root", "print").alias("root"))
+
+
 def group_near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 4, max_bits: int = 4
 ) -> DataFrame:
@@ -139,13 +146,30 @@ def group_near_duplicates(
 
     A row without an id takes part like any other and gets its group's smallest id; if its group has none, null.
     """
-    each = documents.select(F.col(id_column).alias("doc_id"), fingerprint(F.col(text), shingle_words).alias("print"))
-    each = materialize(each)
-    prints = each.groupBy("print").agg(F.min("doc_id").alias("first"))
-    roots = components(links(prints.select("print"), max_bits))
-    placed = prints.join(roots, prints["print"] == roots["node"], "left").select("print", "first", F.coalesce("root", "print").alias("root"))
+    each = materialize(documents.select(F.col(id_column).alias("doc_id"), fingerprint(F.col(text), shingle_words).alias("print")))
+    first = each.groupBy("print").agg(F.min("doc_id").alias("first"))
+    placed = materialize(first.join(_groups(each, max_bits), "print"))
     lowest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = placed.join(lowest, "root").select("print", "component_id")
     return each.join(groups, "print").select(
         F.col("doc_id").alias(id_column), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_per_group(
+    documents: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 4, max_bits: int = 4
+) -> DataFrame:
+    """The documents with one of each group of near duplicates left: that with the smallest id, nulls first.
+
+    All columns stay as they are. Of rows with the same id and text one is kept.
+    """
+    here = documents.select(F.struct("*").alias("document"))
+    name = F.xxhash64(F.col(f"document.{id_column}").isNull(), f"document.{id_column}", f"document.{text}")
+    each = here.select(
+        F.struct(F.col(f"document.{id_column}").alias("id"), name.alias("name")).alias("which"),
+        fingerprint(F.col(f"document.{text}"), shingle_words).alias("print"),
+    )
+    each = materialize(each)
+    first = each.groupBy("print").agg(F.min("which").alias("which"))
+    kept = first.join(_groups(each, max_bits), "print").groupBy("root").agg(F.min("which").alias("which")).select("which.name")
+    return here.withColumn("name", name).join(kept, "name", "left_semi").dropDuplicates(["name"]).select("document.*")

@@ -17,8 +17,10 @@ from tidemark.llm import (
     quality_rules,
     repeated_text,
     secret_scan,
+    web_archive,
 )
 from tidemark.sources.tables import read_table
+from tidemark.workspace import new_folder
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +120,9 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         named("whole").alias("labels"),
         F.coalesce(F.array_max(F.transform("matches", lambda m: m["score"])), F.lit(0.0)).alias("score"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record after a round trip through WARC archives and their capture index."""
+    pages = read_table(spark, data_dir, "pages")
+    return web_archive.read(web_archive.write(pages, new_folder(spark, "archives")), pages)
