@@ -59,3 +59,31 @@ def test_streamed_bias_streaks_equal_the_batch_ones(spark):
     assert z1 == {0: 1, 1: 0, 2: 1, 3: 2, 5: 1, 6: 0, 7: 1}
     z2 = {r["as_of"].hour: r["streak"] for r in batch.where("zone_id = 2").collect()}
     assert z2 == {0: 1, 1: 2, 3: 1}
+
+
+def _parts(spark, root, name, rows, schema):
+    """One input file per list of rows, in order of arrival."""
+    for i, part in enumerate(rows):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{root}/{name}/{i}")
+    return lambda: folder_stream(spark, f"{root}/{name}/*", spark.createDataFrame([], schema).schema, max_files=1)
+
+
+def test_an_actual_that_comes_after_forty_days_is_joined_once(spark):
+    root = tempfile.mkdtemp(prefix="stream-joined-")
+    t0, late = datetime(2024, 7, 1), datetime(2024, 8, 10)
+    log = _parts(spark, root, "log", [[(1, t0, 5.0, "1"), (1, t0, 6.0, "1")], [(1, late, 7.0, "1")]], "zone_id bigint, ts timestamp_ntz, predicted_demand double, model_version string")
+    feed = _parts(spark, root, "feed", [[(1, 1, late, 3.0, 1, "settle")], [(3, 1, t0, 9.0, 1, "correction"), (2, 1, t0, 4.0, 1, "settle")], [(4, 1, t0, 8.0, 1, "correction")]], FEED)
+    jobs.joined_log_stream(log(), feed(), f"{root}/out", f"{root}/ckpt")
+    got = _rows(spark.read.parquet(f"{root}/out/joined").select("ts", "predicted_demand", "trip_count"))
+    assert got == [(t0, 5.0, 4.0), (t0, 6.0, 4.0), (late, 7.0, 3.0)]
+
+
+def test_late_trips_are_dropped_and_counted_one_by_one(spark):
+    root = tempfile.mkdtemp(prefix="stream-trips-")
+    trip = lambda day, hour: (1, 2, datetime(2024, 7, day, hour), 1.5)
+    schema = "pu_location_id bigint, do_location_id bigint, pickup_datetime timestamp_ntz, trip_distance double"
+    trips = _parts(spark, root, "in", [[trip(10, 5), trip(1, 0)], [trip(8, 4)] * 7 + [trip(8, 5), trip(10, 5)]], schema)
+    jobs.hourly_trip_counts_stream(trips(), f"{root}/out", f"{root}/ckpt")
+    assert jobs.dropped_late(spark, f"{root}/out") == 7
+    counts = {r["hour_ts"]: r["trip_count"] for r in jobs.streamed_counts(spark, f"{root}/out").collect()}
+    assert counts == {datetime(2024, 7, 1, 0): 1, datetime(2024, 7, 8, 5): 1, datetime(2024, 7, 10, 5): 2}

@@ -92,7 +92,7 @@ class TrainConfig:
     max_depth: int = 6
     min_instances_per_node: int = 20
     feature_subset: str = "0.8"
-    max_bins: int = 64
+    max_bins: int = 64  # raised to the number of zones and one more where that is larger
     seed: int = 42
     model_name: str = "demand_forecaster"
 
@@ -146,4 +146,3 @@ class RetrainConfig:
     min_improvement: float = 0.05
     promotion_cooldown_days: int = 7
     attempt_cooldown_days: int = 1
-    lead_in_days: int = 30

@@ -151,8 +151,8 @@ def variance_band(joined: DataFrame, spark: SparkSession, cfg: MonitorConfig) ->
         "as_of_h",
         F.col("n_c").cast("bigint").alias("n_current"),
         F.col("n_b").cast("bigint").alias("n_baseline"),
-        F.greatest(cv, F.lit(0.0)).alias("current_var"),
-        F.greatest(bv, F.lit(0.0)).alias("baseline_var"),
+        F.when(cv < 0, 0.0).otherwise(cv).alias("current_var"),
+        F.when(bv < 0, 0.0).otherwise(bv).alias("baseline_var"),
     )
     breached = (
         F.when((F.col("n_current") == 0) | (F.col("n_baseline") == 0), F.lit(False))

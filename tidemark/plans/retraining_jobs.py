@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import MODEL_INPUTS, MonitorConfig, RetrainConfig, TrainConfig
 from tidemark.functions.time import ntz_literal, utc_literal
-from tidemark.operators import alerts, drift, performance, profile, retraining
+from tidemark.operators import alerts, drift, performance, profile, retraining, saved_models
 from tidemark.operators.correlation import correlation_stability, long_pairs, sliding_spearman, spearman
 from tidemark.operators.model import fit_forecaster, predict
 from tidemark.plans import context as ctx
@@ -208,13 +208,15 @@ def promote_and_rebaseline(spark: SparkSession, data_dir: str, promoted_at: str
 def rescore_after(spark: SparkSession, data_dir: str, as_of: str = "2024-08-27 13:00:00", new_version: str = "3") -> DataFrame:
     """Forecasts after `as_of` recomputed by the new champion and restamped; earlier rows unchanged."""
     joined = ctx.monitored_log(spark, data_dir, MONITOR)
-    model = serving.models_by_version(spark, data_dir, [new_version])[new_version]
+    saved = saved_models.saved_artifacts(ctx.raw(spark, data_dir, "model_artifacts"), TRAIN.model_name)
+    if new_version not in saved:
+        raise ValueError(f"version {new_version} of {TRAIN.model_name} has no saved model")
     t = ntz_literal(as_of)
     cols = ["zone_id", "ts", "predicted_demand", "model_version", "trip_count"]
     before = joined.where(F.col("ts") <= t).select(*cols)
     later = joined.where(F.col("ts") > t)
-    rescored = predict(model, later.drop("predicted_demand").select(*[c for c in later.columns if c != "predicted_demand"]))
-    rescored = rescored.withColumn("model_version", F.lit(new_version))
+    new = saved_models.forecast(saved, F.lit(new_version), {c: F.col(c) for c in MODEL_INPUTS})
+    rescored = later.withColumn("predicted_demand", new).withColumn("model_version", F.lit(new_version))
     return before.unionByName(rescored.select(*cols))
 
 

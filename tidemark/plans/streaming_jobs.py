@@ -17,6 +17,7 @@ from tidemark.plans import report_jobs as reports
 from tidemark.plans import serving_jobs as serving
 from tidemark.operators import features
 from tidemark.sources import actuals, prediction_log, registry, sinks
+from tidemark.sources.weather import weather_cache
 from tidemark.streaming import jobs
 from tidemark.streaming.sources import drain, table_stream
 from tidemark.workspace import new_folder
@@ -31,12 +32,10 @@ def stream_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_trips(spark: SparkSession, data_dir: str, lateness_hours: int = 48) -> DataFrame:
-    """Hourly clean trip counts from the trip stream; rows past the watermark are counted as dropped."""
+    """Hourly clean trip counts from the trip stream; rows that come too late are dropped and counted."""
     folder = new_folder(spark, "stream_hourly_trips")
-    q = jobs.hourly_trip_counts_stream(table_stream(spark, data_dir, "trips"), folder + "/counts", folder + "/checkpoint", lateness_hours)
-    dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in q.recentProgress for op in p.get("stateOperators", []))
-    spark.createDataFrame([(int(dropped),)], "rows_dropped_late bigint").write.mode("ignore").parquet(folder + "/dropped")
-    return jobs.latest_counts(spark, folder + "/counts")
+    jobs.hourly_trip_counts_stream(table_stream(spark, data_dir, "trips"), folder, folder + "/checkpoint", lateness_hours)
+    return jobs.streamed_counts(spark, folder)
 
 
 def _log_stream(spark: SparkSession, data_dir: str, cfg: MonitorConfig) -> DataFrame:
@@ -46,8 +45,8 @@ def _log_stream(spark: SparkSession, data_dir: str, cfg: MonitorConfig) -> DataF
 
 def stream_joined_log(spark: SparkSession, data_dir: str, cfg: MonitorConfig = MONITOR) -> DataFrame:
     folder = new_folder(spark, "stream_joined_log")
-    jobs.joined_log_stream(_log_stream(spark, data_dir, cfg), table_stream(spark, data_dir, "actual_feed"), folder + "/joined", folder + "/checkpoint")
-    return spark.read.parquet(folder + "/joined")
+    jobs.joined_log_stream(_log_stream(spark, data_dir, cfg), table_stream(spark, data_dir, "actual_feed"), folder, folder + "/checkpoint")
+    return spark.read.parquet(folder + "/joined").drop("batch_id")
 
 
 def stream_bias_streak(spark: SparkSession, data_dir: str, cfg: MonitorConfig = MONITOR) -> DataFrame:
@@ -65,20 +64,19 @@ def stream_bias_streak(spark: SparkSession, data_dir: str, cfg: MonitorConfig =
 def stream_scoring(spark: SparkSession, data_dir: str, model_name: str = serving.TRAIN.model_name) -> DataFrame:
     """Score requests as they arrive; the champion is resolved again for every micro-batch."""
     folder = new_folder(spark, "stream_scoring")
-    store = ctx.store(spark, data_dir)
-    weather = ctx.weather_table(spark, data_dir)
 
     def score(batch: DataFrame, batch_id: int) -> None:
+        # Read anew for each batch, so that forecasts use the history at hand by then.
+        store = actuals.actual_store(ctx.raw(spark, data_dir, "actual_feed"))
+        weather = weather_cache(ctx.raw(spark, data_dir, "weather_payloads"))
         timeline = registry.champion_timeline(ctx.raw(spark, data_dir, "registry_events"))
         pairs = features.request_pairs(batch, store)
         inputs = features.point_in_time_inputs(pairs, store, weather)
         versioned = registry.version_at(inputs, "received_at", timeline, model_name)
-        versions = sorted({r["version"] for r in timeline.select("version").distinct().collect()})
-        scored = serving.score_by_version(versioned, serving.models_by_version(spark, data_dir, versions))
-        scored = scored.persist()
-        rows = prediction_log.log_rows(scored, model_name)
-        rows.write.mode("ignore").partitionBy(prediction_log.LOG_PARTITION).parquet(f"{folder}/prediction_log/batch_id={batch_id}")
-        scored.select("request_id", "zone_id", "hour_ts", "predicted_demand", "model_version").write.mode("ignore").parquet(f"{folder}/scored/batch_id={batch_id}")
+        scored = serving.saved_forecasts(spark, data_dir, versioned, model_name).persist()
+        rows = prediction_log.log_rows(scored.where(F.col("predicted_demand").isNotNull()), model_name)
+        rows.write.mode("overwrite").partitionBy(prediction_log.LOG_PARTITION).parquet(f"{folder}/prediction_log/batch_id={batch_id}")
+        scored.select("request_id", "zone_id", "hour_ts", "predicted_demand", "model_version").write.mode("overwrite").parquet(f"{folder}/scored/batch_id={batch_id}")
         scored.unpersist()
 
     requests = table_stream(spark, data_dir, "score_requests")

@@ -53,5 +53,5 @@ def log_rows(scored: DataFrame, model_name: F.Column | str, logged_at: F.Column
 
 
 def append_to_log(rows: DataFrame, path: str) -> None:
-    """Append forecasts, one folder per forecast date."""
-    rows.repartition(LOG_PARTITION).write.mode("append").partitionBy(LOG_PARTITION).parquet(path)
+    """Append forecasts, one folder per forecast date. Spark splits a large date over several tasks."""
+    rows.hint("rebalance", LOG_PARTITION).write.mode("append").partitionBy(LOG_PARTITION).parquet(path)

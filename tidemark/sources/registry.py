@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 CHAMPION = "champion"
 
-# Largest timeline that may be broadcast to a range join; beyond it the join is
-# bucketed by day instead.
-TIMELINE_BROADCAST_ROWS = 100_000
-
 
 def champion_timeline(events: DataFrame, alias: str = CHAMPION) -> DataFrame:
     """One row per tenure of the alias: model_name, version, valid_from, valid_to.
@@ -49,21 +45,13 @@ def registrations(events: DataFrame) -> DataFrame:
 
 
 def version_at(df: DataFrame, instant_col: str, timeline: DataFrame, model_name: str | None = None) -> DataFrame:
-    """Add `model_version`: the version whose tenure holds the instant.
+    """Add `model_version`: the version whose tenure holds the instant, null outside all tenures.
 
-    The timeline has one row per promotion, so it is broadcast to a range join
-    once its size is checked. A timeline beyond the limit is exploded over the
-    days each tenure covers and joined on the day, which keeps the join an
-    equi-join with bounded fan-out.
+    The timeline has one row per promotion. It reaches the rows as a single array, so no row is shuffled or lost.
     """
     tl = timeline if model_name is None else timeline.where(F.col("model_name") == model_name)
-    tl = tl.select(F.col("version").alias("model_version"), "valid_from", "valid_to")
-    cond = (F.col(instant_col) >= F.col("valid_from")) & (
-        F.col("valid_to").isNull() | (F.col(instant_col) < F.col("valid_to"))
-    )
-    if tl.count() <= TIMELINE_BROADCAST_ROWS:
-        return df.join(F.broadcast(tl), cond, "left").drop("valid_from", "valid_to")
-    far_end = F.coalesce(F.col("valid_to"), F.current_timestamp() + F.expr("INTERVAL 3650 DAYS"))
-    by_day = tl.withColumn("_day", F.explode(F.sequence(F.to_date("valid_from"), F.to_date(far_end))))
-    keyed = df.withColumn("_day", F.to_date(F.col(instant_col)))
-    return keyed.join(by_day, ["_day"], "left").where(cond | F.col("valid_from").isNull()).drop("_day", "valid_from", "valid_to")
+    tenures = tl.agg(F.array_sort(F.collect_list(F.struct("valid_from", "valid_to", "version")))).scalar()
+    instant = F.col(instant_col)
+    holds = lambda t: (instant >= t["valid_from"]) & (t["valid_to"].isNull() | (instant < t["valid_to"]))
+    held = df.withColumn("_tenures", tenures)
+    return held.withColumn("model_version", F.get(F.filter("_tenures", holds), F.lit(0))["version"]).drop("_tenures")

@@ -81,15 +81,11 @@ def weather_cache(payloads: DataFrame) -> DataFrame:
     return merge_sources(flatten_payloads(parse_payloads(payloads)))
 
 
-WEATHER_CSV_SCHEMA = "time string, temperature_2m double, precipitation double, windspeed_10m double"
-
-
 def read_weather_csv(spark, path: str) -> DataFrame:
     """Hourly weather from a header CSV whose `time` column becomes `hour_ts`."""
-    header = spark.read.option("header", True).csv(path).columns
+    rows = spark.read.option("header", True).csv(path)
     for column in ("time",) + WEATHER_VARIABLES:
-        if column not in header:
+        if column not in rows.columns:
             raise ValueError(f"weather CSV lacks required column {column!r}")
-    rows = spark.read.option("header", True).option("enforceSchema", False).schema(WEATHER_CSV_SCHEMA).csv(path)
     hour = F.coalesce(F.to_timestamp_ntz("time", F.lit("yyyy-MM-dd'T'HH:mm")), F.to_timestamp_ntz("time", F.lit("yyyy-MM-dd HH:mm:ss")))
-    return rows.select(hour.alias("hour_ts"), *WEATHER_VARIABLES)
+    return rows.select(hour.alias("hour_ts"), *[F.col(v).cast("double") for v in WEATHER_VARIABLES])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sources.tables import MissingColumnError, require_columns
+from tidemark.sources.tables import require_columns
 
 REQUIRED_ZONE_COLUMNS = ("location_id", "borough", "zone", "service_zone")
 
@@ -24,18 +24,11 @@ def zone_dimension(zones: DataFrame) -> DataFrame:
     )
 
 
-ZONE_CSV_SCHEMA = "location_id bigint, borough string, zone string, service_zone string"
-
-
 def read_zone_csv(spark, path: str) -> DataFrame:
     """The zone lookup from a header CSV, checked for its required columns.
 
-    The header is read on its own first, so a file missing a column fails
-    before any row is parsed; rows are then read with an explicit schema.
+    Columns are found by name, so their order and any others don't matter.
     """
-    header = spark.read.option("header", True).csv(path).columns
-    for column in REQUIRED_ZONE_COLUMNS:
-        if column not in header:
-            raise MissingColumnError("zones", column)
-    raw = spark.read.option("header", True).option("enforceSchema", False).schema(ZONE_CSV_SCHEMA).csv(path)
-    return raw.select(*REQUIRED_ZONE_COLUMNS)
+    raw = spark.read.option("header", True).csv(path)
+    require_columns(raw, REQUIRED_ZONE_COLUMNS, "zones")
+    return raw.select(F.col("location_id").cast("bigint"), *REQUIRED_ZONE_COLUMNS[1:])

@@ -31,76 +31,92 @@ def upsert_actuals_stream(feed: DataFrame, store_path: str, quarantine_path: str
     spark = feed.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        actuals.quarantined_feed(batch).write.mode("ignore").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        actuals.quarantined_feed(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         actuals.merge_into_store(spark, batch, store_path, tag=f"b{batch_id}")
 
     q = feed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     return drain(q)
 
 
+def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """What the batches before this one wrote; each batch has its own folder."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch_id int").parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
+
+
+PROGRESS = "newest timestamp, dropped_late bigint"
+
+
 def hourly_trip_counts_stream(trips: DataFrame, sink_path: str, checkpoint: str, lateness_hours: int = 48):
-    """Clean trips per zone and hour, with rows older than the watermark dropped.
+    """Clean trips per zone and hour, without rows too much older than the newest of earlier batches.
 
-    Event time is the pickup read as UTC. Update mode emits changed counts per
-    batch; each batch's rows go to their own folder and the latest value per
-    key is the result.
+    Event time is the pickup read as UTC. Late rows are dropped and counted one by one before the aggregation. Each
+    batch writes its counts and its progress to its own folders, which a replay overwrites with the same content.
     """
     clean = trips.where(keep_condition()).select(
         F.col("pu_location_id").cast("bigint").alias("zone_id"), ntz_as_utc(F.col("pickup_datetime")).alias("event_time")
     )
-    counts = (
-        clean.withWatermark("event_time", f"{lateness_hours} hours")
-        .groupBy("zone_id", F.window("event_time", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("trip_count"))
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "zone_id",
-            F.col("window.start").alias("window_start"),
-            "trip_count",
-            F.lit(batch_id).alias("batch_id"),
-        ).write.mode("ignore").parquet(f"{sink_path}/batch_id={batch_id}")
-
-    q = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        newest = _earlier(batch.sparkSession, f"{sink_path}/progress", PROGRESS, batch_id).select(F.max("newest")).first()[0]
+        late = F.lit(False) if newest is None else F.col("event_time") < F.lit(newest) - F.expr(f"INTERVAL {lateness_hours} HOURS")
+        marked = batch.withColumn("late", late)
+        counts = marked.where(~F.col("late")).groupBy("zone_id", F.date_trunc("hour", "event_time").alias("window_start"))
+        counts.agg(F.count(F.lit(1)).alias("trip_count")).write.mode("overwrite").parquet(f"{sink_path}/counts/batch_id={batch_id}")
+        progress = marked.agg(F.max("event_time").alias("newest"), F.count_if("late").alias("dropped_late"))
+        progress.write.mode("overwrite").parquet(f"{sink_path}/progress/batch_id={batch_id}")
+
+    q = clean.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     return drain(q)
 
 
-def latest_counts(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The last emitted count of every (zone, hour) of an hourly-count sink."""
-    rows = spark.read.parquet(sink_path)
-    last = rows.groupBy("zone_id", "window_start").agg(F.max_by("trip_count", "batch_id").alias("trip_count"))
-    return last.select("zone_id", hour_at(instant_hours(F.col("window_start"))).alias("hour_ts"), F.col("trip_count").cast("bigint").alias("trip_count"))
+def streamed_counts(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The trip count of every (zone, hour) over all batches."""
+    total = spark.read.parquet(f"{sink_path}/counts").groupBy("zone_id", "window_start").agg(F.sum("trip_count").alias("trip_count"))
+    return total.select("zone_id", hour_at(instant_hours(F.col("window_start"))).alias("hour_ts"), "trip_count")
+
+
+def dropped_late(spark: SparkSession, sink_path: str) -> int:
+    return spark.read.parquet(f"{sink_path}/progress").select(F.sum("dropped_late")).first()[0] or 0
 
 
-def joined_log_stream(log: DataFrame, feed: DataFrame, sink_path: str, checkpoint: str, lateness_days: int = 30):
-    """Forecasts joined to their zone-hour's first settled actual as both arrive.
+FORECASTS = "zone_id bigint, ts timestamp_ntz, predicted_demand double, model_version string"
+SETTLED = "zone_id bigint, ts timestamp_ntz, trip_count double"
 
-    Actuals are deduplicated per key within the watermark, so a later
-    correction never emits a second row; the join condition equates the
-    event hours, which lets both sides' state expire with the watermarks.
+
+def joined_log_stream(log: DataFrame, feed: DataFrame, sink_path: str, checkpoint: str):
+    """Forecasts joined to their zone-hour's first settled actual as both arrive, however long that takes.
+
+    Both inputs form one stream. Each batch joins its forecasts to all actuals so far, and the keys that it settles for
+    the first time to all earlier forecasts. What waits lies in tables, so no state expires; a replayed batch
+    overwrites its own folders with the same content.
     """
-    forecasts = log.select(
-        F.col("zone_id").cast("bigint").alias("zone_id"),
-        ntz_as_utc(floor_hour(F.col("ts"))).alias("f_hour"),
-        "predicted_demand",
-        "model_version",
-    ).withWatermark("f_hour", f"{lateness_days} days")
-    settled = (
-        feed.where((F.col("is_actual") == 1) & F.col("trip_count").isNotNull())
-        .select(F.col("zone_id").cast("bigint").alias("a_zone"), ntz_as_utc(floor_hour(F.col("ts"))).alias("a_hour"), F.col("trip_count").cast("double").alias("trip_count"))
-        .withWatermark("a_hour", f"{lateness_days} days")
-        .dropDuplicatesWithinWatermark(["a_zone", "a_hour"])
+    hour = lambda: floor_hour(F.col("ts")).alias("ts")
+    zone = lambda: F.col("zone_id").cast("bigint").alias("zone_id")
+    forecasts = log.select(F.lit(None).cast("bigint").alias("feed_seq"), zone(), hour(), "predicted_demand", "model_version", F.lit(None).cast("double").alias("trip_count"))
+    settled = feed.where((F.col("is_actual") == 1) & F.col("trip_count").isNotNull()).select(
+        F.col("feed_seq").cast("bigint").alias("feed_seq"), zone(), hour(), F.lit(None).cast("double").alias("predicted_demand"), F.lit(None).cast("string").alias("model_version"), F.col("trip_count").cast("double").alias("trip_count")
     )
-    joined = forecasts.join(settled, (F.col("zone_id") == F.col("a_zone")) & (F.col("f_hour") == F.col("a_hour")), "inner")
-    out = joined.select(
-        "zone_id",
-        hour_at(instant_hours(F.col("f_hour"))).alias("ts"),
-        "predicted_demand",
-        "model_version",
-        "trip_count",
-    )
-    q = out.writeStream.format("parquet").option("path", sink_path).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def kept(name: str, rows: DataFrame) -> DataFrame:
+            path = f"{sink_path}/{name}/batch_id={batch_id}"
+            rows.write.mode("overwrite").parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        old_forecasts = _earlier(spark, f"{sink_path}/forecasts", FORECASTS, batch_id)
+        old_settled = _earlier(spark, f"{sink_path}/settled", SETTLED, batch_id)
+        arrived = batch.where(F.col("trip_count").isNotNull()).groupBy("zone_id", "ts").agg(F.min_by("trip_count", "feed_seq").alias("trip_count"))
+        new_settled = kept("settled", arrived.join(old_settled, ["zone_id", "ts"], "left_anti"))
+        new_forecasts = kept("forecasts", batch.where(F.col("trip_count").isNull()).select("zone_id", "ts", "predicted_demand", "model_version"))
+        now = new_forecasts.join(old_settled.unionByName(new_settled), ["zone_id", "ts"])
+        kept("joined", now.unionByName(old_forecasts.join(new_settled, ["zone_id", "ts"])))
+
+    both = forecasts.unionByName(settled)
+    q = both.writeStream.foreachBatch(join).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     return drain(q)
 
 
