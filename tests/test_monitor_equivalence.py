@@ -7,7 +7,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.config import MonitorConfig
 from tidemark.plans import monitoring_jobs, report_jobs, streaming_jobs
+from tidemark.sources import sinks
+from tidemark.streaming.sources import folder_stream
+from tidemark.workspace import new_folder
 
 HOUR = datetime(2024, 9, 1, 0)
 
@@ -39,3 +43,34 @@ def test_streamed_monitor_equals_the_backtest(spark, sf001):
         return sorted((r["as_of"], r["metric"], r["label"], round(r["value"], 9)) for r in df.collect())
 
     assert rows(streaming_jobs.incremental_monitor(spark, sf001)) == rows(report_jobs.monitor_history(spark, sf001))
+
+
+def test_an_hour_after_the_usual_period_is_evaluated(spark, sf001):
+    rows = report_jobs.monitor_hour(spark, sf001, "2024-10-02 00:00:00").collect()
+    assert {r["as_of"] for r in rows} == {datetime(2024, 10, 2)}
+    assert report_jobs.monitor_hour(spark, sf001, "2025-10-02 00:00:00").isEmpty()
+
+
+def test_input_in_several_files_is_evaluated_as_it_comes(spark, sf001):
+    root = new_folder(spark, "test-monitor")
+    cfg = MonitorConfig(eval_start="2024-07-20 00:00:00", eval_end="2024-07-22 00:00:00")
+    cut = F.lit("2024-07-20 12:00:00").cast("timestamp_ntz")
+    tables = {n: spark.read.parquet(f"{sf001}/{n}.parquet").where("ts < '2024-07-22'") for n in ("prediction_log", "actual_feed")}
+
+    def run() -> None:
+        streams = [folder_stream(spark, f"{root}/in/{n}/*", df.schema) for n, df in tables.items()]
+        streaming_jobs.monitor_stream(spark, sf001, *streams, f"{root}/out", cfg)
+
+    for part, later in (("a", False), ("b", True)):
+        for n, df in tables.items():
+            df.where((F.col("ts") > cut) == later).write.parquet(f"{root}/in/{n}/{part}")
+        run()
+    run()
+    found = sinks.read_metrics(spark, f"{root}/out/metrics")
+    assert found.select("as_of").distinct().count() == 48
+    assert spark.read.json(f"{root}/out/alerts").count() == 48
+    last = report_jobs.monitor_hour(spark, sf001, "2024-07-21 23:00:00", cfg).collect()
+    streamed = {(r["metric"], r["label"]): r["value"] for r in found.where("as_of = '2024-07-21 23:00:00'").collect()}
+    for r in last:
+        if not r["metric"].startswith("correlation"):
+            assert streamed[(r["metric"], r["label"])] == pytest.approx(r["value"], abs=1e-9), r

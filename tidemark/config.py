@@ -6,7 +6,8 @@ threshold or a window without touching the operators.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 
 # Months of the training history and of the production period, as 'YYYY-MM'.
 TRAINING_MONTHS = ("2023-01", "2023-04", "2023-07", "2023-10")
@@ -108,6 +109,7 @@ class MonitorConfig:
     drift_window: int = 720
     error_windows: tuple[int, ...] = (24, 168, 720)
     baseline_hours: int = 720
+    baseline_log: tuple[str, str] | None = None  # the log whose first hours give the baseline, if not the log above
     psi_threshold: float = 0.25
     psi_overrides: tuple[tuple[str, float], ...] = ()
     exempt_from_trigger: tuple[str, ...] = ("temperature_2m", "windspeed_10m")
@@ -134,6 +136,25 @@ class MonitorConfig:
     def features(self) -> tuple[str, ...]:
         return self.numeric_features + self.categorical_features
 
+    def for_hours(self, first: datetime, last: datetime) -> MonitorConfig:
+        """The same monitoring of a few hours only, with no more of the log than their windows reach.
+
+        A bias alert needs the hours before it, so evaluation starts a few hours early where the period allows it.
+        """
+        early = first - timedelta(hours=self.bias_streak_alert - 1)
+        opening = datetime.fromisoformat(self.eval_start)
+        start = max(early, opening) if first >= opening else early
+        reach = max(self.drift_window, self.variance_lookback, self.calibration_window, *self.error_windows)
+        after = str(last + timedelta(hours=1))
+        return replace(
+            self,
+            eval_start=str(start),
+            eval_end=after,
+            log_start=str(start - timedelta(hours=reach)),
+            log_end=after,
+            baseline_log=self.baseline_log or (self.log_start, self.log_end),
+        )
+
 
 @dataclass(frozen=True)
 class RetrainConfig:

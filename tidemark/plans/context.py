@@ -8,10 +8,13 @@ start from a short lineage.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import DemandConfig, MonitorConfig, SplitConfig
+from tidemark.functions.time import ntz_literal
 from tidemark.operators import demand, drift, features, profile
 from tidemark.operators.correlation import long_pairs, sliding_spearman, spearman
 from tidemark.operators.performance import bias_streak, calibration_error, rolling_error, variance_band, zone_bias
@@ -22,8 +25,23 @@ from tidemark.workspace import memoized
 DEFAULT_VERSION = "1"
 
 
+_VIEWS: dict[str, tuple[str, dict[str, str]]] = {}
+
+
+def with_tables(data_dir: str, name: str, tables: dict[str, str]) -> str:
+    """A name that jobs take in place of `data_dir`: the listed tables are read from other paths, the rest from there."""
+    _VIEWS[name] = (data_dir, tables)
+    return name
+
+
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
+    folder, tables = _VIEWS.get(data_dir, (data_dir, {}))
+    return spark.read.parquet(tables[name]) if name in tables else read_table(spark, folder, name)
+
+
+def _folder(data_dir: str) -> str:
+    """Where the tables of training and weather lie, which no view replaces."""
+    return _VIEWS.get(data_dir, (data_dir, {}))[0]
 
 
 def weather_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +82,12 @@ def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    data_dir = _folder(data_dir)
     return memoized(spark, ("snapshot", data_dir, version), lambda: profile.reference_snapshot(train_rows(spark, data_dir), version))
 
 
 def probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    data_dir = _folder(data_dir)
     return memoized(spark, ("probs", data_dir), lambda: profile.reference_probabilities(snapshot(spark, data_dir)))
 
 
@@ -77,13 +97,13 @@ def store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def joined_log(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
     """Logged forecasts of [start, end) joined to settled actuals of the same range."""
+    return memoized(spark, ("joined", data_dir, start, end), lambda: join_log(spark, data_dir, start, end))
 
-    def build() -> DataFrame:
-        log = prediction_log.scan_prediction_log(raw(spark, data_dir, "prediction_log"), start, end)
-        settled = actuals.scan_actuals(store(spark, data_dir), start, end)
-        return log.join(settled, ["zone_id", "ts"], "inner")
 
-    return memoized(spark, ("joined", data_dir, start, end), build)
+def join_log(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
+    log = prediction_log.scan_prediction_log(raw(spark, data_dir, "prediction_log"), start, end)
+    settled = actuals.scan_actuals(store(spark, data_dir), start, end)
+    return log.join(settled, ["zone_id", "ts"], "inner")
 
 
 def monitored_log(spark: SparkSession, data_dir: str, cfg: MonitorConfig) -> DataFrame:
@@ -123,14 +143,16 @@ def null_rates(spark: SparkSession, data_dir: str, cfg: MonitorConfig) -> DataFr
 def correlation_baseline(spark: SparkSession, data_dir: str, cfg: MonitorConfig, version: str = DEFAULT_VERSION) -> DataFrame:
     """Spearman of each input with the forecast over the first `baseline_hours` joined hours."""
 
+    start, end = cfg.baseline_log or (cfg.log_start, cfg.log_end)
+
     def build() -> DataFrame:
-        j = monitored_log(spark, data_dir, cfg)
-        first = j.select(F.min("ts")).scalar()
-        period = j.where(F.col("ts") < F.timestamp_add("HOUR", F.lit(cfg.baseline_hours), first))
+        j = join_log(spark, data_dir, start, end) if cfg.baseline_log else monitored_log(spark, data_dir, cfg)
+        first = j.select(F.min("ts")).first()[0]
+        period = j if first is None else j.where(F.col("ts") < ntz_literal(first + timedelta(hours=cfg.baseline_hours)))
         rho = spearman(long_pairs(period, cfg.numeric_features), ["feature"], cfg.correlation_min_pairs)
         return rho.where(F.col("rho").isNotNull()).select(F.lit(version).alias("version"), "feature", "n_pairs", "rho")
 
-    return memoized(spark, ("corr_baseline", data_dir, cfg, version), build)
+    return memoized(spark, ("corr_baseline", data_dir, start, end, cfg.baseline_hours, cfg.numeric_features, cfg.correlation_min_pairs, version), build)
 
 
 def sliding_rho(spark: SparkSession, data_dir: str, cfg: MonitorConfig, stride: int = 1, sample_rate: float | None = None) -> DataFrame:

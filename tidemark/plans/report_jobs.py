@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,17 +53,24 @@ def monitor_history(spark: SparkSession, data_dir: str, cfg: MonitorConfig = MON
 
 
 def monitor_hour(spark: SparkSession, data_dir: str, as_of: str = "2024-09-01 00:00:00", cfg: MonitorConfig = MONITOR) -> DataFrame:
-    """Metrics and alert of one hour; an hour without joined rows writes nothing."""
-    hour = ntz_literal(as_of)
-    rows = metrics_history(spark, data_dir, cfg).where(F.col("as_of") == hour)
+    """Metrics and alert of one hour, from the history its windows reach; an hour without joined rows writes nothing."""
+    hour = datetime.fromisoformat(as_of)
+    rows, lines = evaluate_hours(spark, data_dir, hour, hour, cfg)
     if rows.isEmpty():
         return rows
     folder = new_folder(spark, "monitor_hour")
     sinks.upsert_metrics(spark, rows, folder + "/metrics")
-    sinks.append_alerts(mon.alert_table(spark, data_dir, cfg).where(F.col("as_of") == hour), folder + "/alerts")
+    sinks.append_alerts(lines, folder + "/alerts")
     return rows
 
 
+def evaluate_hours(spark: SparkSession, data_dir: str, first: datetime, last: datetime, cfg: MonitorConfig = MONITOR) -> tuple[DataFrame, DataFrame]:
+    """Metrics and alerts of the hours from first to last, both included."""
+    own = cfg.for_hours(first, last)
+    asked = F.col("as_of") >= ntz_literal(first)
+    return metrics_history(spark, data_dir, own).where(asked), mon.alert_table(spark, data_dir, own).where(asked)
+
+
 UPSERT_START = "2024-09-01 00:00:00"
 UPSERT_END = "2024-09-02 00:00:00"
 

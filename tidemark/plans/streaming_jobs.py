@@ -6,13 +6,14 @@ table its sink holds afterwards, which equals the batch job's result.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import MonitorConfig
 from tidemark.functions.time import floor_hour, ntz_literal
 from tidemark.plans import context as ctx
-from tidemark.plans import monitoring_jobs as mon
 from tidemark.plans import report_jobs as reports
 from tidemark.plans import serving_jobs as serving
 from tidemark.operators import features
@@ -86,36 +87,44 @@ def stream_scoring(spark: SparkSession, data_dir: str, model_name: str = serving
 
 
 def incremental_monitor(spark: SparkSession, data_dir: str, cfg: MonitorConfig = MONITOR) -> DataFrame:
-    """Evaluate each hour once its actuals arrive, resuming after the last evaluated hour.
+    """Evaluate each hour once its forecasts and actuals have arrived, resuming after the last evaluated hour."""
+    folder = new_folder(spark, "incremental_monitor")
+    monitor_stream(spark, data_dir, table_stream(spark, data_dir, "prediction_log"), table_stream(spark, data_dir, "actual_feed"), folder, cfg)
+    return sinks.read_metrics(spark, folder + "/metrics")
+
 
-    The feed is read as a stream; each micro-batch merges into the store and
-    evaluates the hours from the last evaluated one up to the newest settled
-    hour, upserting their metrics and appending their alert lines.
+def monitor_stream(spark: SparkSession, data_dir: str, log: DataFrame, feed: DataFrame, folder: str, cfg: MonitorConfig = MONITOR) -> None:
+    """Land the log and the feed in `folder` as they come, and evaluate the hours that both have completed.
+
+    Each micro-batch reads only the landed history that its new hours' windows reach. Landed rows and alert lines lie in
+    one folder per batch, so a replayed batch overwrites its own; metrics are upserted by hour.
     """
-    folder = new_folder(spark, "incremental_monitor")
-    history_path, alert_path, store_path = folder + "/metrics", folder + "/alerts", folder + "/store"
-    all_metrics = reports.metrics_history(spark, data_dir, cfg)
-    all_alerts = mon.alert_table(spark, data_dir, cfg)
+    tables = {"prediction_log": log, "actual_feed": feed}
+    paths = {name: f"{folder}/{name}" for name in tables}
+    empty = {name: F.lit(None).cast(df.schema.simpleString()) for name, df in tables.items()}
+    rows = [df.select(*[F.struct("*").alias(n) if n == name else empty[n].alias(n) for n in tables]) for name, df in tables.items()]
 
     def evaluate(batch: DataFrame, batch_id: int) -> None:
-        actuals.merge_into_store(spark, batch, store_path, tag=f"b{batch_id}")
-        newest = actuals.read_store(spark, store_path).where(F.col("is_actual") == 1).select(F.max("ts")).first()[0]
-        if newest is None:
+        for name, path in paths.items():
+            batch.where(F.col(name).isNotNull()).select(f"{name}.*").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        view = ctx.with_tables(data_dir, f"{folder}@{batch_id}", paths)
+        newest = [
+            ctx.raw(spark, view, "prediction_log").select(F.max("ts")).first()[0],
+            ctx.store(spark, view).where(F.col("is_actual") == 1).select(F.max("ts")).first()[0],
+        ]
+        if None in newest:
             return
         try:
-            done = sinks.read_metrics(spark, history_path).select(F.max("as_of")).first()[0]
+            done = sinks.read_metrics(spark, folder + "/metrics").select(F.max("as_of")).first()[0]
         except FileNotFoundError:
             done = None
-        hours = F.col("as_of") <= ntz_literal(newest)
-        if done is not None:
-            hours = hours & (F.col("as_of") > ntz_literal(done))
-        new_rows = all_metrics.where(hours)
-        if new_rows.isEmpty():
+        first = datetime.fromisoformat(cfg.eval_start) if done is None else done + timedelta(hours=1)
+        last = min(min(newest).replace(minute=0, second=0, microsecond=0), datetime.fromisoformat(cfg.eval_end) - timedelta(hours=1))
+        if last < first:
             return
-        sinks.upsert_metrics(spark, new_rows, history_path)
-        sinks.append_alerts(all_alerts.where(hours).orderBy("as_of"), alert_path)
+        metrics, alerts = reports.evaluate_hours(spark, view, first, last, cfg)
+        alerts.orderBy("as_of").write.mode("overwrite").json(f"{folder}/alerts/batch_id={batch_id}")
+        sinks.upsert_metrics(spark, metrics, folder + "/metrics")
 
-    feed = table_stream(spark, data_dir, "actual_feed")
-    q = feed.writeStream.foreachBatch(evaluate).option("checkpointLocation", folder + "/checkpoint").trigger(availableNow=True).start()
+    q = rows[0].unionByName(rows[1]).writeStream.foreachBatch(evaluate).option("checkpointLocation", folder + "/checkpoint").trigger(availableNow=True).start()
     drain(q)
-    return sinks.read_metrics(spark, history_path)
