@@ -28,9 +28,11 @@ from tidemark.workspace import materialize
 
 SPAN = 50
 TRIGGER = 12
-SLICE_BYTES = 4 << 20
+#: Texts hashed at once, and texts dealt out together.
+CHUNK_BYTES = 1 << 20
+SLICE_BYTES = 16 << 20
 #: Text that a bucket gets of the corpus; with the overlap of phrases it holds about three and a half times as much.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 1 << 20
 #: The table of removed spans is broadcast up to this many rows, and joined by a shuffle beyond.
 BROADCAST_ROWS = 200_000
 FACTOR = 0x9E3779B97F4A7C15
@@ -52,6 +54,12 @@ def rolling(data: np.ndarray, width: int) -> np.ndarray:
         power, size = power * power % 2**64, size * 2
 
 
+def rolling_in_chunks(data: np.ndarray, width: int) -> np.ndarray:
+    """The same hashes with little memory besides the result."""
+    chunks = range(0, len(data) - width + 1, CHUNK_BYTES)
+    return np.concatenate([rolling(data[a : a + CHUNK_BYTES + width - 1], width) for a in chunks])
+
+
 def mixed(hashes: np.ndarray) -> np.ndarray:
     out = hashes ^ (hashes >> np.uint64(31))
     out *= np.uint64(0xBF58476D1CE4E5B9)
@@ -86,6 +94,17 @@ def phrases(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return start, stop - start, trigger[start]
 
 
+def _phrases_in_chunks(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The phrases of many texts, worked off in groups of whole texts."""
+    last = np.append(np.flatnonzero(np.diff(ends // CHUNK_BYTES)), len(ends) - 1)
+    found, at, doc = [], 0, 0
+    for i in np.unique(last).tolist():
+        start, count, trigger = phrases(data[at : ends[i]], ends[doc : i + 1] - at)
+        found.append((start + at, count, trigger))
+        at, doc = int(ends[i]), i + 1
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def _planes(values: np.ndarray) -> bytes:
     """The numbers' bytes by place value, which compresses well."""
     return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -94,7 +113,7 @@ def _planes(values: np.ndarray) -> bytes:
 def _pack(raw: bytes, start: np.ndarray, count: np.ndarray, docs: np.ndarray, marks: np.ndarray, at: np.ndarray) -> bytes:
     text = b"".join([raw[a:b] for a, b in zip(start.tolist(), (start + count + SPAN - 1).tolist())])
     head = np.array([len(start)], "<i8").tobytes()
-    return zstandard.compress(head + _planes(count) + _planes(docs) + _planes(marks) + _planes(at) + text, 1)
+    return zstandard.compress(head + _planes(count) + _planes(docs) + _planes(marks) + _planes(at) + text, 3)
 
 
 def _unpack(blob: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]:
@@ -125,7 +144,7 @@ def _parse(buckets: int):
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in slices(batches):
             raw, ends = b"".join(r[2] for r in rows), np.cumsum([len(r[2]) for r in rows])
-            start, count, trigger = phrases(np.frombuffer(raw, np.uint8), ends)
+            start, count, trigger = _phrases_in_chunks(np.frombuffer(raw, np.uint8), ends)
             doc = np.searchsorted(ends, start, "right")
             bucket = (mixed(trigger) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -133,8 +152,10 @@ def _parse(buckets: int):
             at = start - (ends - [len(r[2]) for r in rows])[doc]
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
             parts = [(b, order[edges[b] : edges[b + 1]]) for b in np.flatnonzero(np.diff(edges)).tolist()]
-            packed = [_pack(raw, start[o], count[o], ids[doc[o]], marks[doc[o]], at[o]) for _, o in parts]
-            yield pd.DataFrame({"bucket": [b for b, _ in parts], "packed": packed})
+            for k in range(0, len(parts), 64):
+                some = parts[k : k + 64]
+                packed = [_pack(raw, start[o], count[o], ids[doc[o]], marks[doc[o]], at[o]) for _, o in some]
+                yield pd.DataFrame({"bucket": [b for b, _ in some], "packed": packed})
 
     return of
 
@@ -154,9 +175,9 @@ def repeated_strings(blobs: list[bytes]) -> pd.DataFrame:
     np.minimum.at(earliest, entry, docs)
     dictionary = np.frombuffer(b"".join(seen), np.uint8)
     strings, length = count[one], size[one]
-    owner = np.repeat(np.arange(len(distinct)), strings)
+    owner = np.repeat(np.arange(len(distinct), dtype=np.int32), strings)
     place = np.arange(len(owner)) + np.repeat(np.cumsum(length) - length - (np.cumsum(strings) - strings), strings)
-    suffix = rolling(dictionary, SPAN)[place]
+    suffix = rolling_in_chunks(dictionary, SPAN)[place]
     order = np.argsort(suffix)
     ranked = suffix[order]
     head = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
