@@ -522,12 +522,28 @@ periods AS (
     f"""SELECT period, feature, count(value) AS n, min(value) AS min, avg(value) AS mean, max(value) AS max, count(DISTINCT value) AS n_distinct
        FROM periods WHERE period IS NOT NULL GROUP BY ALL
        UNION ALL
-       SELECT 'reference', feature, count(value), min(value), avg(value), max(value), CAST(NULL AS BIGINT)
+       SELECT 'reference', feature, CAST(NULL AS BIGINT), min(value), avg(value), max(value), CAST(NULL AS BIGINT)
        FROM train_long WHERE feature IN {_NUMERIC_LIST} GROUP BY feature""",
 )
 
 # Query name -> statement, for the tests that compare each job with its SQL.
+_AUDITED = {f"lag_{k}h": f"(SELECT trip_count FROM store s WHERE s.zone_id = l.zone_id AND s.ts = l.ts - INTERVAL {k} HOUR)" for k in (1, 24, 168)} | {
+    f"rolling_mean_{n}h": f"(SELECT CASE WHEN count(*) = {n} THEN avg(trip_count) END FROM store s WHERE s.zone_id = l.zone_id AND s.ts >= l.ts - INTERVAL {n} HOUR AND s.ts < l.ts)"
+    for n in (3, 24)
+} | {c: f"(SELECT {c} FROM weather w WHERE w.hour_ts = l.ts)" for c in ("temperature_2m", "precipitation", "windspeed_10m")}
+
+AUDIT_LOGGED_INPUTS_SQL = _select(
+    f"{STORE_CTE}, {LOG_CTE}, {WEATHER_CTE}, pairs AS ("
+    + " UNION ALL ".join(f"SELECT CAST(l.ts AS DATE) AS day, '{c}' AS feature, l.{c} AS a, {found} AS b FROM logrows l" for c, found in _AUDITED.items())
+    + ")",
+    """SELECT day, feature, count(*) AS n_rows, count(*) FILTER (a IS NOT NULL AND b IS NULL) AS n_only_logged,
+        count(*) FILTER (a IS NULL AND b IS NOT NULL) AS n_only_recomputed, count(*) FILTER (abs(a - b) > 1e-6) AS n_different,
+        max(abs(a - b)) FILTER (abs(a - b) > 1e-6) AS max_abs_diff
+    FROM pairs GROUP BY day, feature""",
+)
+
 BY_QUERY = {
+    "audit_logged_inputs": AUDIT_LOGGED_INPUTS_SQL,
     "hourly_demand": HOURLY_DEMAND_SQL,
     "dense_zone_grid": DENSE_ZONE_GRID_SQL,
     "drop_low_volume_zones": DROP_LOW_VOLUME_ZONES_SQL,
