@@ -113,7 +113,7 @@ def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """(node, root) for every node of the links (a, b): equal roots mean that a path of links joins two nodes.
+    """(node, root) for every node of the links (a, b) but the roots: a path of links leads from each node to its root.
 
     Each round links all neighbours of a node to the smallest among them, first the larger ones, then the smaller
     ones, until nothing changes. Paths shrink by more than half each round, so rounds grow with the log of the input.
