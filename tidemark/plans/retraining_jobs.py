@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -223,8 +224,12 @@ def rescore_after(spark: SparkSession, data_dir: str, as_of: str = "2024-08-27 1
 # ------------------------------------------------------- backtest with retraining
 
 
-def alerts_with_reference(spark: SparkSession, joined: DataFrame, snap: DataFrame, baseline: DataFrame, cfg: MonitorConfig = MONITOR) -> DataFrame:
-    """The alert of every evaluation hour of `joined` against the given reference and baseline."""
+def alerts_with_reference(spark: SparkSession, joined: DataFrame, snap: DataFrame, baseline: DataFrame, cfg: MonitorConfig = MONITOR, streaks_after: datetime | None = None) -> DataFrame:
+    """The alert of every evaluation hour of `joined` against the given reference and baseline.
+
+    Bias streaks count only hours after `streaks_after`, so a new champion starts without its predecessor's.
+    """
+    own = joined if streaks_after is None else joined.where(F.col("ts") > ntz_literal(streaks_after))
     probs = profile.reference_probabilities(snap)
     counts = materialize(drift.window_bin_counts(joined, probs, snap, cfg))
     shares = drift.bucket_current(counts, cfg.features + ("trip_count",))
@@ -238,7 +243,7 @@ def alerts_with_reference(spark: SparkSession, joined: DataFrame, snap: DataFram
         drift.null_rate_drift(counts, snap, cfg),
         correlation_stability(rho, baseline, cfg.correlation_threshold, cfg.correlation_min_abs),
         drift.label_kl(shares, probs, cfg),
-        performance.bias_streak(performance.zone_bias(joined, cfg), cfg),
+        performance.bias_streak(performance.zone_bias(own, cfg), cfg),
         performance.calibration_error(joined, cfg),
         performance.variance_band(joined, spark, cfg),
         cfg,
@@ -294,7 +299,7 @@ def monitor_with_retraining(spark: SparkSession, data_dir: str, cfg: MonitorConf
         snap = profile.reference_snapshot(train_rows.withColumnRenamed("ts", "hour_ts"), champion)
         after = joined.where((F.col("ts") > hour) & (F.col("ts") <= F.timestamp_add("HOUR", F.lit(cfg.baseline_hours), hour)))
         baseline = spearman(long_pairs(after, cfg.numeric_features), ["feature"], cfg.correlation_min_pairs).where(F.col("rho").isNotNull())
-        current = alerts_with_reference(spark, joined, snap, baseline, cfg)
+        current = alerts_with_reference(spark, joined, snap, baseline, cfg, streaks_after=nxt)
         seg_start = nxt
     tail = current if seg_start is None else current.where(F.col("as_of") > ntz_literal(seg_start))
     segments.append(tail.withColumn("champion_version", F.lit(champion)))
