@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import MonitorConfig
 from tidemark.functions.stats import inner_edge_bin, kl_term, psi_term
-from tidemark.operators import alerts, correlation, profile, sliding
+from tidemark.operators import alerts, correlation, performance, profile, sliding
 
 
 def _sum_terms(spark, pairs, term):
@@ -162,3 +162,11 @@ def test_exempt_psi_breach_does_not_raise_drift(spark):
     assert row["drift_breached"] is False and row["psi_breaches"] == [] and row["psi_breaches_exempt"] == ["temperature_2m"]
     assert row["performance_degraded"] is True and row["zone_bias_breaches"] == [7] and row["retrain_trigger_fired"] is False
     assert row["label_kl_value"] == 0.0 and math.isclose(row["label_kl_value"], 0.0)
+
+
+def test_a_variance_of_one_row_is_missing_and_counts_as_a_breach(spark):
+    cfg = MonitorConfig(eval_start="2024-07-15 00:00:00", eval_end="2024-07-15 03:00:00")
+    rows = [(datetime(2024, 7, 13), 4.0), (datetime(2024, 7, 15, 1), 5.0), (datetime(2024, 7, 15, 2), 7.0)]
+    found = performance.variance_band(spark.createDataFrame(rows, "ts timestamp_ntz, predicted_demand double"), spark, cfg)
+    got = [tuple(r)[1:] for r in found.orderBy("as_of").collect()]
+    assert got == [(0, 1, None, None, False), (1, 1, None, None, True), (2, 1, 2.0, None, True)]

@@ -40,10 +40,6 @@ def safe_pearson(x: str, y: str) -> Column:
     return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
 
 
-def nan_to_null(c: Column) -> Column:
-    return F.when(F.isnan(c), F.lit(None)).otherwise(c)
-
-
 def sample_variance(n: Column, total: Column, total_sq: Column) -> Column:
     """Sample variance from a count, a sum and a sum of squares of centred values."""
     return F.when(n >= 2, (total_sq - total * total / n) / (n - 1))

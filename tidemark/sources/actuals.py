@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import floor_hour, hour_at, hour_index, ntz_literal
+from tidemark.functions.time import floor_hour, hour_index, ntz_literal
 from tidemark.sources.versioned import read_current, write_version
 
 STORE_COLUMNS = ("zone_id", "ts", "trip_count", "is_actual", "feed_seq")
@@ -90,10 +90,3 @@ def pending_hours(store: DataFrame, start: str, end: str) -> DataFrame:
         "last_hour",
         F.greatest(end_h - after - 1, F.lit(0)).cast("bigint").alias("n_pending"),
     )
-
-
-def hours_between(spark: SparkSession, start: str, end: str) -> DataFrame:
-    """Every hour in [start, end) as `hour_ts`, with its index `h`."""
-    lo = spark.range(1).select(hour_index(ntz_literal(start)).alias("lo"), hour_index(ntz_literal(end)).alias("hi"))
-    hours = lo.select(F.explode(F.sequence("lo", F.col("hi") - 1)).alias("h"))
-    return hours.select("h", hour_at(F.col("h")).alias("hour_ts"))

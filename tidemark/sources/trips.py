@@ -38,10 +38,6 @@ def months_without_rows(landed: DataFrame, months: tuple[str, ...]) -> list[str]
     return [m for m in months if m not in present]
 
 
-def write_landed_trips(landed: DataFrame, path: str) -> None:
-    landed.write.mode("overwrite").partitionBy("file_month").parquet(path)
-
-
 def keep_condition(pickup: str = "pickup_datetime", zone: str = "pu_location_id", distance: str = "trip_distance"):
     """Rows the demand jobs count: known time and zone and a positive distance."""
     return F.col(pickup).isNotNull() & F.col(zone).isNotNull() & (F.col(distance) > 0)

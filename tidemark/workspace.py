@@ -34,11 +34,6 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tidemark/{name}/{uuid.uuid4().hex}"
 
 
-def table_folder(spark: SparkSession, name: str) -> str:
-    """A stable folder of a long-lived table, such as the actuals store."""
-    return f"{shared_root(spark)}/tidemark/tables/{name}"
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a reused intermediate with a reliable checkpoint."""
     ensure_checkpoint_dir(df.sparkSession)
