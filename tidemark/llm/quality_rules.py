@@ -47,7 +47,7 @@ BASE_RULES = (
 #: The production table: length, symbol, stop-word and line ratios.
 QUALITY_RULES = (
     Rule("mean_word_chars", at_least=2.0, at_most=15.0),
-    Rule("symbol_ratio", at_most=0.3),
+    Rule("symbol_ratio", at_most=0.05),
     Rule("stop_word_ratio", at_least=0.02),
     Rule("dup_line_ratio", at_most=0.5),
 )
