@@ -168,5 +168,5 @@ def test_a_variance_of_one_row_is_missing_and_counts_as_a_breach(spark):
     cfg = MonitorConfig(eval_start="2024-07-15 00:00:00", eval_end="2024-07-15 03:00:00")
     rows = [(datetime(2024, 7, 13), 4.0), (datetime(2024, 7, 15, 1), 5.0), (datetime(2024, 7, 15, 2), 7.0)]
     found = performance.variance_band(spark.createDataFrame(rows, "ts timestamp_ntz, predicted_demand double"), spark, cfg)
-    got = [tuple(r)[1:] for r in found.orderBy("as_of").collect()]
+    got = [tuple(r)[1:] for r in found.withColumn("current_var", F.round("current_var", 9)).orderBy("as_of").collect()]
     assert got == [(0, 1, None, None, False), (1, 1, None, None, True), (2, 1, 2.0, None, True)]
