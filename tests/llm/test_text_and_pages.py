@@ -28,6 +28,8 @@ def test_ids_equal_the_tokenizer_and_decode_to_the_text(documents, frame, vocabu
         for text, packed, back in ids.select("*", byte_pairs.decode(F.col("ids"), vocabulary_path)).collect():
             assert np.frombuffer(packed, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
             assert back == (text or "")
+        both = df.select("text", byte_pairs.round_trip(F.col("text"), vocabulary_path).alias("both"))
+        assert both.where("both.text != coalesce(text, '')").isEmpty()
 
 
 def test_blocks_and_a_full_cache_change_nothing(vocabulary_path, monkeypatch):

@@ -30,7 +30,7 @@ SPLIT = regex.compile(
 #: A blank between two other characters always starts a new piece, so long texts can be worked off in blocks.
 BLOCK_END = regex.compile(r"(?<=\P{White_Space}) (?=\P{White_Space})")
 BLOCK_CHARS = 1 << 20
-MOST_KEPT = 1_000_000
+MOST_KEPT = 250_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -55,7 +55,6 @@ class BytePairs:
         self.merger = tiktoken.Encoding("fragments", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.special = {t["content"]: int(t["id"]) for t in file["added_tokens"]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.text_of = {i: as_bytes(t) for t, i in vocab.items()} | {i: t.encode() for t, i in self.special.items()}
         self.inside = np.zeros((256, 256), bool)
         for token in ranks:
             pairs = np.frombuffer(token, np.uint8)
@@ -102,9 +101,6 @@ class BytePairs:
                 at = end.start() if end else len(part)
         return b"".join(out)
 
-    def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.text_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=4)
 def vocabulary(path: str) -> BytePairs:
@@ -112,6 +108,20 @@ def vocabulary(path: str) -> BytePairs:
     return BytePairs(path)
 
 
+@lru_cache(maxsize=4)
+def token_texts(path: str) -> dict[int, bytes]:
+    """The bytes of each id; all that decoding needs."""
+    with open(path, encoding="utf-8") as f:
+        file = json.load(f)
+    letters = _byte_letters()
+    plain = {i: bytes(letters[c] for c in t) for t, i in file["model"]["vocab"].items()}
+    return plain | {t["id"]: t["content"].encode() for t in file["added_tokens"]}
+
+
+def decode_ids(ids: bytes, texts: dict[int, bytes]) -> str:
+    return b"".join(map(texts.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
 def _each(values: Iterable[pd.Series], work) -> Iterator[pd.Series]:
     for batch in values:
         yield pd.Series([work(v) for v in batch], dtype=object)
@@ -132,6 +142,19 @@ def decode(ids: Column, vocabulary_path: str) -> Column:
 
     @F.pandas_udf("string")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        yield from _each(batches, lambda i: vocabulary(vocabulary_path).decode(bytes(i or b"")))
+        yield from _each(batches, lambda i: decode_ids(i or b"", token_texts(vocabulary_path)))
 
     return of(ids)
+
+
+def round_trip(text: Column, vocabulary_path: str) -> Column:
+    """A struct of the packed ids and the text decoded from them, with one worker for both."""
+
+    @F.pandas_udf("ids binary, text string")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pairs, texts = vocabulary(vocabulary_path), token_texts(vocabulary_path)
+        for batch in batches:
+            ids = [pairs.encode(t or "") for t in batch]
+            yield pd.DataFrame({"ids": ids, "text": [decode_ids(i, texts) for i in ids]})
+
+    return of(text)

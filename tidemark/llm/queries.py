@@ -43,12 +43,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Every document's BPE ids and their decoded text, as counts and digests."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", byte_pairs.encode(F.col("text"), path).alias("ids"))
-    return encoded.select(
+    coded = read_table(spark, data_dir, "documents").select("doc_id", byte_pairs.round_trip(F.col("text"), path).alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )
 
 
