@@ -92,6 +92,26 @@ def test_network_finds_held_out_secrets_and_leaves_words():
     assert np.mean([h for h, (_, s) in zip(hits, new) if not s]) < 0.1
 
 
+def test_network_learns_forms_that_no_pattern_knows(frame):
+    rng = random.Random(8)
+    drawn = lambda n, letters="ABCDEFGHJKMNPQRSTUVWXYZabcdefghjkmnpqrstuvwxyz0123456789": "".join(rng.choice(letters) for _ in range(n))
+    word = lambda: "".join(rng.choice(["ver", "lich", "ung", "ten", "schaft"]) for _ in range(3))
+    plain = [lambda: word() + "-" + word(), lambda: f"555-{rng.randint(1000, 9999)}", lambda: word().upper() + "/" + word(), lambda: f"2024-{rng.randint(10, 12)}-{rng.randint(10, 28)}"]
+    forms = [lambda: "ghp_" + drawn(36), lambda: "Bearer " + drawn(40), lambda: "pwd=" + drawn(8)]
+    known = lambda: f'token = "{drawn(40, "0123456789abcdef")}"'
+    texts = [f"{word()} {make()} {word()}" for make in [known] * 6 + forms + plain * 6 for _ in range(25)]
+    net = secret_scan.train(frame(list(enumerate(texts))))
+    share = lambda make: np.mean([bool(x) for x in secret_scan.scan([f"{word()} {make()} {word()}" for _ in range(100)], net)])
+    assert min(map(share, forms)) > 0.8
+    assert max(map(share, plain)) < 0.1
+
+
+def test_short_keys_are_candidates_and_plain_words_only_as_values():
+    text = "pwd=Xk29sLq8 sunshine pass: sunshine Xk29sL Xk29s"
+    assert [text[a:b] for a, b in secret_scan.candidates(text)] == ["pwd=Xk29sLq8", "sunshine", "Xk29sL"]
+    assert secret_scan.candidates(text)[1][0] == text.rindex("sunshine")
+
+
 def test_too_few_findings_train_nothing_and_redaction_joins_overlaps(frame):
     df = frame([(1, "a password=abcdefgh b"), (2, "clean"), (3, None), (4, "token=" + "0f" * 15 + "!")])
     assert secret_scan.train(df) is None

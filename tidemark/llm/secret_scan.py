@@ -1,17 +1,26 @@
 """Finding credentials in text: exact patterns, and a character network for what they miss.
 
-Three patterns find assignments to names like `password`, cloud access keys and long hexadecimal keys. Every other long
-run of key-like characters is a candidate: a small convolutional network reads it with the text around it and gives the
-probability that it is a secret. The network is trained with numpy on labelled findings. Its scores are calibrated on
-findings held back from training, and the threshold is the highest that still finds the asked share of the secrets there.
-
-Spans are code points of the text, the end exclusive. A null text has none. With fewer than `LEAST_FINDINGS` labelled
-findings of either kind no network is trained, and only the patterns report.
+Three patterns find assignments to names like `password`, cloud access keys and long hexadecimal keys. Other runs of six
+or more key-like characters are candidates: a small convolutional network reads each with the text around it and gives
+the probability that it is a secret. A run under 20 characters that is spelt like a plain word is a candidate only as the
+value of an assignment.
+
+The network is trained with numpy. What a pattern confirms is a secret; each such finding is also shown in disguise, with
+another name, alphabet and length, so that the network learns what keys look like and not what the patterns look for.
+What no pattern confirms is unlabelled: it is a counterexample only if networks that never saw it find it unlike a
+secret. Scores are calibrated on findings held back from training, and the threshold is the highest that still finds the
+asked share of the secrets there.
+
+Spans are code points of the text, the end exclusive. A null text has none. With fewer than `LEAST_FINDINGS` findings of
+either kind no network is trained, and only the patterns report.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,18 +29,31 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.workspace import materialize
+
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
 NAMES = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,}")
+PLAIN_WORD = re.compile(r"[A-Za-z]?[a-z]+|[A-Z]+")
+LONG = 20
 KINDS = ("assign", "access", "hex")
 LEARNED = "learned"
 
 BEFORE, WIDTH, FILTERS, KERNEL = 24, 80, 24, 5
 LEAST_FINDINGS = 20
+#: Disguised copies of each confirmed finding, and the alphabets of their keys.
+DISGUISES = 3
+ALPHABETS = (
+    string.ascii_letters + string.digits,
+    string.ascii_letters + string.digits + "+/_-",
+    string.ascii_lowercase + string.digits,
+    string.ascii_uppercase + string.digits,
+)
+SIGNS = ("=", " = ", ": ", " ")
 SPANS = "array<struct<kind: string, start: long, stop: long, score: double>>"
 
 
@@ -53,7 +75,25 @@ def _has_long_word(text: str) -> bool:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    return [m.span() for m in CANDIDATE.finditer(text)] if _has_long_word(text) else []
+    return [m.span() for m in CANDIDATE.finditer(text) if m.end() - m.start() >= LONG or not PLAIN_WORD.fullmatch(m[0]) or _assigned(text, m.start())]
+
+
+def _assigned(text: str, start: int) -> bool:
+    return text[max(0, start - 4) : start].rstrip(" \"'").endswith((":", "="))
+
+
+def disguised(text: str, start: int, stop: int, rng: random.Random) -> tuple[str, int]:
+    """The surroundings of a pattern's match with another key in its place, and where that key starts.
+
+    The key is drawn anew from some alphabet, at most as long as the old one. A made-up name stands before it, or none.
+    """
+    named = ASSIGN.match(text, start)
+    size = len(named[2]) if named else stop - start
+    short = min(6, size)
+    key = rng.choices(rng.choice(ALPHABETS), k=round(short * (size / short) ** rng.random()))
+    name = rng.choices(string.ascii_lowercase, k=rng.randint(2, 8)) + [rng.choice(SIGNS)] if rng.random() < 0.5 else []
+    before = text[max(0, start - BEFORE) : start] + "".join(name)
+    return before + "".join(key) + text[stop : stop + WIDTH].lstrip("\"'"), len(before)
 
 
 def windows(text: str, start: int, stop: int) -> list[np.ndarray]:
@@ -134,8 +174,23 @@ def _calibrated(logit: np.ndarray, secret: np.ndarray) -> tuple[float, float]:
     return slope, offset
 
 
-def labelled_findings(documents: DataFrame, text: str = "text") -> DataFrame:
-    """(codes, secret): windows of all candidates, labelled a secret where a pattern confirms them."""
+def fit_confirmed(codes: np.ndarray, confirmed: np.ndarray) -> Network | None:
+    """Train on confirmed secrets and on those unlabelled findings that a network trained on the other half finds unlike them.
+
+    Those networks learn briefly: long enough to tell keys from words, too short to learn unlabelled keys by their names.
+    """
+    half = np.random.default_rng(7).permutation(len(codes)) % 2 == 0
+    kept = confirmed.copy()
+    for part in (half, ~half):
+        other = fit(codes[~part], confirmed[~part], epochs=3)
+        if other is None:
+            return None
+        kept[part] |= other.probability(codes[part]) < other.threshold
+    return fit(codes[kept], confirmed[kept])
+
+
+def findings(documents: DataFrame, text: str = "text") -> DataFrame:
+    """(codes, confirmed, disguised): windows of all candidates, and of disguised copies of those that a pattern confirms."""
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -144,21 +199,32 @@ def labelled_findings(documents: DataFrame, text: str = "text") -> DataFrame:
                 spans = candidates(body or "")
                 sure = pattern_spans(body) if spans else []
                 for start, stop in spans:
-                    secret = any(a < stop and start < b for a, _, b in sure)
-                    rows += [(codes.tobytes(), secret) for codes in windows(body, start, stop)]
-            yield pd.DataFrame(rows, columns=["codes", "secret"])
+                    match = next(((a, b) for a, _, b in sure if a < stop and start < b), None)
+                    rows += [(codes.tobytes(), match is not None, False) for codes in windows(body, start, stop)]
+                    if match:
+                        rng = random.Random(zlib.crc32(body[match[0] : match[1]].encode()))
+                        for copy, key in (disguised(body, *match, rng) for _ in range(DISGUISES)):
+                            own = [(a, b) for a, b in candidates(copy) if a <= key < b]
+                            rows += [(codes.tobytes(), True, True) for span in own for codes in windows(copy, *span)]
+            yield pd.DataFrame(rows, columns=["codes", "confirmed", "disguised"])
 
-    return documents.select(F.col(text).alias("text")).mapInPandas(of, "codes binary, secret boolean")
+    return documents.select(F.col(text).alias("text")).mapInPandas(of, "codes binary, confirmed boolean, disguised boolean")
 
 
 def train(documents: DataFrame, text: str = "text", sample_texts: int = 40_000, most_findings: int = 20_000) -> Network | None:
-    """Fit on the findings of about `sample_texts` texts that a hash of the text picks; small tables are used whole."""
+    """Fit on the findings of about `sample_texts` texts that a hash of the text picks; small tables are used whole.
+
+    Of the confirmed and of the unlabelled findings, half of `most_findings` are used at most, picked by a hash too.
+    """
     share = min(1.0, sample_texts / max(1, documents.count()))
     part = F.pmod(F.xxhash64(text, F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20))
-    found = labelled_findings(documents.where(part), text).distinct().limit(most_findings).toPandas()
-    found = found.sort_values(["codes", "secret"], ignore_index=True)
+    every = materialize(findings(documents.where(part), text).distinct())
+    some = [every.where(kind).orderBy(F.xxhash64("codes"), "codes").limit(most_findings // 2).toPandas() for kind in ("confirmed", "not confirmed")]
+    if min((~x["disguised"].astype(bool)).sum() for x in some) < LEAST_FINDINGS:
+        return None
+    found = pd.concat(some, ignore_index=True)
     codes = np.array([np.frombuffer(c, np.uint8) for c in found["codes"]]).reshape(-1, WIDTH)
-    return fit(codes, found["secret"].to_numpy(bool))
+    return fit_confirmed(codes, found["confirmed"].to_numpy(bool))
 
 
 def scan(texts: list[str | None], net: Network | None) -> list[list[dict]]:
