@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tidemark.llm import decontaminate, near_duplicates, repeated_text
@@ -71,6 +73,19 @@ def test_repeats_equal_a_search_for_every_string(documents, frame, monkeypatch):
         assert removed(frame(rows)) == without_repeats(rows)
 
 
+def test_a_passage_of_very_many_documents_needs_little_memory(monkeypatch):
+    monkeypatch.setattr(repeated_text, "SLICE_BYTES", 1 << 20)
+    passage = " ".join(str(i * i) for i in range(100))
+    docs = pd.DataFrame({"id": range(20_000), "mark": 0, "text": passage})
+    blobs = [blob for part in repeated_text._parse(1)(iter([docs])) for blob in part["packed"]]
+    tracemalloc.start()
+    found = sum(len(part) for part in repeated_text.repeated_strings(blobs))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found >= 19_999
+    assert peak < 150 << 20
+
+
 def test_chunks_of_a_slice_give_the_same_phrases(monkeypatch):
     rng = np.random.default_rng(1)
     data, ends = rng.integers(97, 101, 5000).astype(np.uint8), np.array([700, 760, 3000, 5000])

@@ -5,8 +5,9 @@ A passage counts as repeated when it holds `span` bytes in a row that also start
 1. Rolling hashes parse every text into phrases: among the short strings inside each `span`-byte string, the one with
    the smallest hash is the trigger, and neighbouring strings with the same trigger form one phrase. The parse depends
    on content alone, so equal strings get equal triggers, wherever they stand.
-2. Phrases are dealt out by trigger, so all copies of a string meet in one bucket. There, equal phrases are kept once,
-   as a dictionary, beside the parse: the list of places where each phrase stands.
+2. Phrases are dealt out by trigger, so all copies of a string meet in one bucket. Each slice of documents sends a phrase
+   once, with the smallest document that has it, beside the parse: the list of places where each phrase stands. The
+   bucket joins the slices' phrases into one dictionary and leaves the parse packed.
 3. The dictionary's suffixes are sorted by their first `span` bytes (by a 64-bit hash of these, since only equality
    matters). Joined with the parse, each run of equal suffixes gives the smallest document that has the string.
 
@@ -111,17 +112,22 @@ def _planes(values: np.ndarray) -> bytes:
 
 
 def _pack(raw: bytes, start: np.ndarray, count: np.ndarray, docs: np.ndarray, marks: np.ndarray, at: np.ndarray) -> bytes:
-    text = b"".join([raw[a:b] for a, b in zip(start.tolist(), (start + count + SPAN - 1).tolist())])
-    head = np.array([len(start)], "<i8").tobytes()
-    return zstandard.compress(head + _planes(count) + _planes(docs) + _planes(marks) + _planes(at) + text, 3)
+    """The different phrases with the smallest document of each, and for every place which phrase stands there."""
+    seen: dict[bytes, int] = {}
+    entry = np.array([seen.setdefault(raw[a:b], len(seen)) for a, b in zip(start.tolist(), (start + count + SPAN - 1).tolist())], np.int64)
+    least = np.full(len(seen), np.iinfo(np.int64).max)
+    np.minimum.at(least, entry, docs)
+    size = np.fromiter(map(len, seen), np.int64, len(seen))
+    head = np.array([len(seen), len(start)], "<i8").tobytes()
+    return zstandard.compress(b"".join((head, *map(_planes, (size, least, entry, docs, marks, at)), *seen)), 3)
 
 
-def _unpack(blob: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]:
+def _unpack(blob: bytes) -> tuple[list[np.ndarray], list[np.ndarray], bytes]:
+    """(size, smallest document) of the phrases, (phrase, document, mark, position) of the places, and the phrases' text."""
     raw = zstandard.decompress(blob)
-    n = int(np.frombuffer(raw, "<i8", 1)[0])
-    planes = np.frombuffer(raw, np.uint8, 32 * n, 8).reshape(4, 8, n)
-    count, docs, marks, at = (np.ascontiguousarray(x.T).view("<i8")[:, 0] for x in planes)
-    return count, docs, marks, at, raw[8 + 32 * n :]
+    n, places = np.frombuffer(raw, "<i8", 2).tolist()
+    read = lambda k, rows, at: [np.ascontiguousarray(x.T).view("<i8")[:, 0] for x in np.frombuffer(raw, np.uint8, 8 * k * rows, at).reshape(k, 8, rows)]
+    return read(2, n, 16), read(4, places, 16 + 16 * n), raw[16 + 16 * n + 32 * places :]
 
 
 def _parse(buckets: int):
@@ -160,22 +166,26 @@ def _parse(buckets: int):
     return of
 
 
-def repeated_strings(blobs: list[bytes]) -> pd.DataFrame:
-    """Spans of one bucket's phrases that an earlier document has: (id, mark, start, stop)."""
-    count, docs, marks, at, texts = zip(*map(_unpack, blobs))
-    raw = b"".join(texts)
-    count, docs, marks, at = (np.concatenate(x) for x in (count, docs, marks, at))
-    size = count + SPAN - 1
-    start = np.cumsum(size) - size
-    # The dictionary: each phrase once. `entry` is the parse: which phrase stands at each place.
+def repeated_strings(blobs: list[bytes]) -> Iterator[pd.DataFrame]:
+    """Spans of one bucket's phrases that an earlier document has: (id, mark, start, stop).
+
+    Only the different phrases are held together; their places are unpacked for one slice of documents at a time.
+    """
+    # The dictionary: each phrase once. `numbers` has the place in it of each slice's phrases.
     seen: dict[bytes, int] = {}
-    entry = np.fromiter((seen.setdefault(raw[a:b], len(seen)) for a, b in zip(start.tolist(), (start + size).tolist())), np.int64, len(start))
-    distinct, one = np.unique(entry, return_index=True)
-    earliest = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, entry, docs)
+    numbers, earliest = [], np.empty(0, np.int64)
+    for blob in blobs:
+        (size, least), _, text = _unpack(blob)
+        stop = np.cumsum(size)
+        own = np.array([seen.setdefault(text[a:b], len(seen)) for a, b in zip((stop - size).tolist(), stop.tolist())], np.int64)
+        earliest = np.append(earliest, np.full(len(seen) - len(earliest), np.iinfo(np.int64).max))
+        earliest[own] = np.minimum(earliest[own], least)
+        numbers.append(own)
+    length = np.fromiter(map(len, seen), np.int64, len(seen))
     dictionary = np.frombuffer(b"".join(seen), np.uint8)
-    strings, length = count[one], size[one]
-    owner = np.repeat(np.arange(len(distinct), dtype=np.int32), strings)
+    del seen
+    strings = length - SPAN + 1
+    owner = np.repeat(np.arange(len(length), dtype=np.int32), strings)
     place = np.arange(len(owner)) + np.repeat(np.cumsum(length) - length - (np.cumsum(strings) - strings), strings)
     suffix = rolling_in_chunks(dictionary, SPAN)[place]
     order = np.argsort(suffix)
@@ -184,12 +194,30 @@ def repeated_strings(blobs: list[bytes]) -> pd.DataFrame:
     least = np.minimum.reduceat(earliest[owner[order]], head)
     first_doc = np.empty(len(owner), np.int64)
     first_doc[order] = np.repeat(least, np.diff(np.append(head, len(order))))
-    # Each place of a phrase is covered where its strings have an earlier document than its own.
+    del dictionary, owner, place, suffix, order, ranked, head, least
     base = np.cumsum(strings) - strings
     lowest = np.minimum.reduceat(first_doc, base)
-    rows = np.flatnonzero(docs > lowest[entry])
-    n = strings[entry[rows]]
-    which = np.repeat(rows, n)
+    held, n_strings = [], 0
+    for blob, own in zip(blobs, numbers):
+        _, (entry, docs, marks, at), _ = _unpack(blob)
+        entry = own[entry]
+        rows = np.flatnonzero(docs > lowest[entry])
+        # Places are worked off in groups of about CHUNK_BYTES strings.
+        group = np.cumsum(strings[entry[rows]]) // CHUNK_BYTES
+        for some in np.split(rows, np.flatnonzero(np.diff(group)) + 1):
+            held.append((entry[some], docs[some], marks[some], at[some]))
+            n_strings += int(strings[entry[some]].sum())
+            if n_strings >= CHUNK_BYTES:
+                yield _covered(*map(np.concatenate, zip(*held)), strings, base, first_doc)
+                held, n_strings = [], 0
+    if n_strings:
+        yield _covered(*map(np.concatenate, zip(*held)), strings, base, first_doc)
+
+
+def _covered(entry, docs, marks, at, strings, base, first_doc) -> pd.DataFrame:
+    """Each place of a phrase is covered where its strings have an earlier document than its own."""
+    n = strings[entry]
+    which = np.repeat(np.arange(len(entry)), n)
     inner = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
     hit = first_doc[base[entry[which]] + inner] < docs[which]
     which, inner = which[hit], inner[hit]
@@ -219,7 +247,11 @@ def repeated_spans(documents: DataFrame, id_column: str = "doc_id", text: str =
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // BUCKET_BYTES) + 1
     packed = rows.mapInPandas(_parse(buckets), "bucket long, packed binary")
-    found = packed.groupBy("bucket").applyInPandas(lambda b: repeated_strings(list(b["packed"])), "id long, mark long, start long, stop long")
+
+    def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from repeated_strings([blob for part in parts for blob in part["packed"]])
+
+    found = packed.groupBy("bucket").applyInPandas(search, "id long, mark long, start long, stop long")
 
     def merge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for starts, stops in batches:
