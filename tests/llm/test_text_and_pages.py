@@ -147,6 +147,20 @@ def test_main_text_of_pages(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content-sidebar-wrap'><article>{}</article><div class='sidebar'><p>Other things to read, and to buy.</p></div></div>",
+        "<div class='site has-sidebar'><div class='story'>{}</div><div class='sidebar'><p>Other things to read.</p></div></div>",
+        "<article><div class='entry-header'><h1></h1></div>{}<div class='share'>Share this</div></article>",
+    ],
+)
+def test_wrappers_named_after_other_parts_keep_the_article(page):
+    story = "A long first paragraph, with commas, and words. Then something & more, of the same story."
+    title = "Title " if "<h1>" in page else ""
+    assert main_text.main_text(page.replace("<h1>", "<h1>Title").format(STORY)) == title + story
+
+
 def test_deep_and_long_pages_are_read_whole():
     assert main_text.main_text("<div>" * 5000 + "x" * 30) == "x" * 30
     assert len(main_text.main_text("<article>" + "<p>word</p>" * 20_000)) == 5 * 20_000 - 1

@@ -4,7 +4,8 @@ Every block of text gives points for its length and its commas to the elements a
 next one out, then a third, and so on. Each element's points are scaled down by the share of its text that is links. The
 best element holds the article; neighbours that score well too, or read like prose, are kept with it. Parts that never
 belong to an article (menus, forms, scripts, notices, adverts, comments) are left out beforehand by their tag, role or
-class. An `article` element around the best one is taken whole.
+class. A class or id counts only once the whole page is read: layout wrappers are often named after a part they contain, so
+an element stays if it holds the page's largest article, an article's heading or most of the text. An `article` around the best one is taken whole.
 
 A null, empty or blank page gives an empty text. Broken markup is read as far as it goes.
 """
@@ -44,16 +45,19 @@ OUTSIDE = set(
     "navigation breadcrumb breadcrumbs footer header masthead comment comments disqus replies respond popup modal overlay widget "
     "pagination pager toolbar outbrain taboola copyright search contentinfo complementary alert paywall".split()
 )
+#: Parts that may be longer than the article itself.
+REMARKS = set("comment comments disqus replies respond cookie cookies consent".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 LEAST_POINTS_CHARS = 25
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "outside", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "parts", "outside", "names", "points", "chars", "link_chars")
 
     def __init__(self, tag: str, parent: Node | None, outside: bool):
         self.tag, self.parent, self.outside = tag, parent, outside
         self.parts: list[Node | str] = []
+        self.names: set[str] = set()
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
 
@@ -78,6 +82,8 @@ class Tree(HTMLParser):
         if tag in IMPLIED_END:
             self._close(*IMPLIED_END[tag])
         node = Node(tag, self.at, self._outside(tag, attrs))
+        if tag not in ("html", "body", "main"):
+            node.names = {w.lower() for k, v in attrs if k in ("class", "id", "role") for w in NAME_PARTS.findall(v or "")} & OUTSIDE
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
@@ -107,10 +113,7 @@ class Tree(HTMLParser):
         if tag in ("html", "body", "main"):
             return False
         named = {k: v or "" for k, v in attrs}
-        if "hidden" in named or named.get("aria-hidden") == "true":
-            return True
-        words = {w.lower() for k in ("class", "id", "role") for w in NAME_PARTS.findall(named.get(k, ""))}
-        return bool(words & OUTSIDE) and (tag != "article" or "comment" in words or "comments" in words)
+        return "hidden" in named or named.get("aria-hidden") == "true"
 
 
 def _walk(top: Node) -> Iterator[tuple[Node, bool]]:
@@ -124,6 +127,32 @@ def _walk(top: Node) -> Iterator[tuple[Node, bool]]:
             stack.extend((x, False) for x in reversed(node.parts) if isinstance(x, Node) and not x.outside)
 
 
+def _leave_out_named(root: Node) -> None:
+    """Mark elements outside the article by their names, but not what holds the article, its heading or most of the text."""
+    nodes = [node for node, done in _walk(root) if done]
+    size: dict[int, int] = {}
+    for node in nodes:
+        own = len(" ".join("".join(x for x in node.parts if isinstance(x, str)).split()))
+        size[id(node)] = (own if own >= LEAST_POINTS_CHARS and node.tag != "a" else 0) + sum(size.get(id(x), 0) for x in node.parts if isinstance(x, Node))
+    articles = [n for n in nodes if n.tag in ("article", "main") and not n.names & REMARKS]
+    holds: set[int] = set()
+    for top in [max(articles, key=lambda n: size[id(n)])] if articles else []:
+        while top is not None:
+            holds.add(id(top))
+            top = top.parent
+    for heading in (n for n in nodes if n.tag == "h1"):
+        around = []
+        while heading is not None and heading.tag not in ("article", "main"):
+            around.append(id(heading))
+            heading = heading.parent
+        if heading is not None:
+            holds.update(around)
+    for node in nodes:
+        if node.names and id(node) not in holds:
+            most = 2 * size[id(node)] > size[id(root)] and not node.names & REMARKS
+            node.outside = bool(node.names & REMARKS) if node.tag == "article" else not most
+
+
 def blocks(tops: list[Node]) -> list[str]:
     """The texts of blocks in page order, white space made one blank."""
     out, line = [], []
@@ -172,6 +201,7 @@ def main_text(html: str | None) -> str:
     tree = Tree()
     tree.feed(html)
     tree.close()
+    _leave_out_named(tree.root)
     scored = _measure(tree.root)
     density = lambda n: n.link_chars / n.chars if n.chars else 0.0
     value = lambda n: n.points * (1 - density(n))
