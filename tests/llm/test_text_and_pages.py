@@ -70,6 +70,14 @@ def test_texts_without_letters_and_tables_without_labels(spark, frame):
     assert {r[0]["lang"] for r in df.select(language_id.identify(F.col("text"), empty)).collect()} == {"und"}
 
 
+def test_a_rare_language_is_learned(spark):
+    rows = [(f"the cat and the dog number {'abcdefghij'[i % 10]} {'klmnopqrst'[i // 10 % 10]} {i}", "en") for i in range(6000)]
+    rows += [("der hund und die katze", "de"), ("und das ist nicht der hund", "de")]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), sample_rows=100)
+    assert model.classes == ["de", "en"]
+    assert model.predict(["die katze und der hund"])[0] == ["de"]
+
+
 # All credentials below are made up for these tests.
 def test_patterns_find_leftmost_matches():
     text = 'Password = "abc12" token: abcdef, API_KEY=\'Zz9+/_.=-\' AKIA' + "B" * 16 + " " + "0f" * 12 + " " + "0f" * 11

@@ -5,7 +5,7 @@ characters) that both contain, however often, over the geometric mean of how man
 one-versus-rest kernel ridge regression. Nyström landmarks, a few hundred of the training texts, stand in for the full
 kernel matrix; as the kernel is a product of n-gram presences, a batch of texts is scored by one matrix product.
 
-Training uses a bounded sample of the labelled rows. Texts that are null or have no letter are `und` with score 0. Rows
+Training uses a bounded sample of different texts of every language, so that rare languages are learned too. Texts that are null or have no letter are `und` with score 0. Rows
 without a label teach nothing, and with no labelled row at all every text is `und`.
 """
 
@@ -17,13 +17,15 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GRAMS = (1, 2, 3)
 SLOTS = 1 << 15
 BATCH = 64
 UNKNOWN = "und"
+#: Texts of each language that training uses at least, as far as there are so many.
+LEAST_TEXTS = 10
 
 
 @lru_cache(maxsize=1)
@@ -102,12 +104,19 @@ def fit(texts: list[str], labels: list[str], landmarks: int = 300, ridge: float
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", sample_rows: int = 1500) -> LanguageModel:
-    """Fit on about `sample_rows` rows that a hash of the text picks; small tables are used whole."""
-    known = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-    share = min(1.0, sample_rows / max(1, known.count()))
-    part = F.pmod(F.xxhash64(text, F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20))
-    rows = known.where(part).select(text, label).limit(2 * sample_rows).collect()
-    return fit([r[0] for r in rows], [r[1] for r in rows])
+    """Fit on up to `sample_rows` texts, shared evenly among the languages, or `LEAST_TEXTS` of each if that is more."""
+    known = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(label).alias("label"))
+    order = F.xxhash64("text", F.lit("sample"))
+    sizes = known.groupBy("label").agg(F.approx_count_distinct(order).alias("n")).collect()
+    if not sizes:
+        return fit([], [])
+    each = max(LEAST_TEXTS, sample_rows // len(sizes))
+    # A hash picks about three times as many texts as needed; the first of these are used.
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["label"], min(1 << 20, 1 + (3 * each << 20) // max(1, r["n"])))])
+    some = known.where(F.pmod(order, F.lit(1 << 20)) < share[F.col("label")]).distinct()
+    place = F.row_number().over(Window.partitionBy("label").orderBy(order, "text"))
+    rows = some.withColumn("place", place).where(F.col("place") <= each).orderBy("place", "label").collect()
+    return fit([r["text"] for r in rows], [r["label"] for r in rows])
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
