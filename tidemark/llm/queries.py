@@ -17,6 +17,8 @@ from tidemark.llm import (
     quality_rules,
     repeated_text,
     secret_scan,
+    shard_balance,
+    token_alignment,
     web_archive,
 )
 from tidemark.sources.tables import read_table
@@ -126,3 +128,22 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's record after a round trip through WARC archives and their capture index."""
     pages = read_table(spark, data_dir, "pages")
     return web_archive.read(web_archive.write(pages, new_folder(spark, "archives")), pages)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every document's tokens under two tokenizers: common groups, links and how usual the linked ids are."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    documents = read_table(spark, data_dir, "documents")
+    aligned = token_alignment.align_tokens(documents, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digested = aligned.withColumn("groups", F.coalesce(F.sha2("groups", 256), F.lit("")))
+    rated = token_alignment.rate_links(digested)
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str, n_shards: int = 40) -> DataFrame:
+    """Every document's shard and place in it; numbers of rows differ by one at most, and equal texts stay together."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    size = (F.octet_length(text) + 16).cast("long").alias("size")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", size, F.crc32(text).alias("text_crc32"), F.sha2(text, 256).alias("digest"))
+    dealt = shard_balance.deal_to_shards(documents, F.array("digest"), n_shards)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
