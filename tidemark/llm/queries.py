@@ -19,6 +19,7 @@ from tidemark.llm import (
     secret_scan,
     shard_balance,
     token_alignment,
+    turn_repair,
     web_archive,
 )
 from tidemark.sources.tables import read_table
@@ -147,3 +148,12 @@ def sharded_documents(spark: SparkSession, data_dir: str, n_shards: int = 40) ->
     documents = read_table(spark, data_dir, "documents").select("doc_id", size, F.crc32(text).alias("text_crc32"), F.sha2(text, 256).alias("digest"))
     dealt = shard_balance.deal_to_shards(documents, F.array("digest"), n_shards)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the result for every row of (conv_id, turns)."""
+    ordered = conversations.select("conv_id", turn_repair.in_order(F.col("turns")).alias("turns"))
+    repaired = ordered.select("conv_id", turn_repair.missing_turns(F.col("turns")).alias("gaps"), turn_repair.repair(F.col("turns")).alias("found"))
+    lines = F.zip_with("found.roles", "found.texts", lambda role, text: F.concat(role, F.lit(":"), text))
+    counts = [f"found.{c}" for c in ("blank", "duplicate", "truncated", "illegal", "cost", "audit")]
+    return repaired.select("conv_id", "gaps", *counts, F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256"))
