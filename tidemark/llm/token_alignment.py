@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,7 +34,7 @@ from tidemark.llm.byte_pairs import token_texts
 from tidemark.workspace import new_folder
 
 UNIT_END = re.compile(r"(?<=\S) ")
-GOES_ON = re.compile(rb"[^ \t\n\r\f\v] ")
+GOES_ON = re.compile(r"\S ")
 MOST_UNITS = 200_000
 LONGEST_KEPT = 200
 SLICE_CHARS = 1 << 21
@@ -54,6 +55,14 @@ def slices(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int, int
         i, k = at_a[end], at_b[end]
 
 
+def linked(a: list[int], b: list[int]) -> list[int]:
+    """Every different pair of ids of one group, each followed by its number of links."""
+    if len(a) * len(b) <= 16:
+        return [n for x in a for y in b for n in (x << 32 | y, 1)]
+    right = Counter(b).items()
+    return [n for x, i in Counter(a).items() for y, k in right for n in (x << 32 | y, i * k)]
+
+
 class Aligner:
     """Two vocabularies, and the units of text that this worker has aligned lately."""
 
@@ -69,45 +78,54 @@ class Aligner:
         piece = lambda i: bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
         self.bytes_b = {i: piece(i) for i in range(self.b.get_piece_size())}
         self.blank_b = [self.b.piece_to_id("▁")]
-        self.in_units = not any(GOES_ON.search(t) for t in chain(self.bytes_a.values(), self.bytes_b.values()))
+        self.in_units = not any(GOES_ON.search(t.decode(errors="replace")) for t in chain(self.bytes_a.values(), self.bytes_b.values()))
         self.known: dict[str, tuple | None] = {}
+        self.older: dict[str, tuple | None] = {}
+
+    def align(self, units: list[str]) -> Iterator[tuple[str, tuple | None]]:
+        """Each unit's numbers of tokens and groups, the groups as text, and (pair, times) as packed integers.
 
-    def align(self, unit: str, a: list[int], b: list[int]) -> tuple | None:
-        """Numbers of tokens and groups, the groups as text, and (pair, times) as packed integers."""
-        text = f" {unit}".encode()
+        The units are encoded in one piece; if either side doesn't give it back, halves are tried down to the one unit.
+        """
+        text = f" {' '.join(units)}"
+        a = self.a.encode(text, add_special_tokens=False).ids
+        b = self.b.encode(text[1:]) or self.blank_b
         tokens_a, tokens_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(tokens_a) != text or b"".join(tokens_b) != text:
-            return None
-        groups, links = [], Counter()
-        for i, j, k, m in slices([*accumulate(map(len, tokens_a))], [*accumulate(map(len, tokens_b))]):
-            groups.append(f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}")
-            if j - i == 1 == m - k:
-                links[a[i] << 32 | b[k]] += 1
-            else:
-                right = Counter(b[k:m]).items()
-                for x, n in Counter(a[i:j]).items():
-                    for y, times in right:
-                        links[x << 32 | y] += n * times
-        packed = np.fromiter(chain.from_iterable(links.items()), np.int64, 2 * len(links)).tobytes()
-        return len(a), len(b), len(groups), ";".join(groups), packed
-
-    def aligned(self, units: list[str]) -> Iterator[tuple[str, tuple | None]]:
-        encoded = self.a.encode_batch([f" {u}" for u in units], add_special_tokens=False)
-        pieces = self.b.encode(units, num_threads=1)
-        for unit, a, b in zip(units, encoded, pieces):
-            yield unit, self.align(unit, a.ids, b if unit else self.blank_b)
+        if b"".join(tokens_a) != text.encode() or b"".join(tokens_b) != text.encode():
+            half = len(units) // 2
+            yield from chain(self.align(units[:half]), self.align(units[half:])) if half else [(units[0], None)]
+            return
+        parts = [*slices([*accumulate(map(len, tokens_a))], [*accumulate(map(len, tokens_b))])]
+        at = stop_a = stop_b = end = 0
+        lengths = [*accumulate(map(len, tokens_a), initial=0)]
+        for unit in units:
+            end += len(unit.encode()) + 1
+            first, from_a, from_b, groups, links = at, stop_a, stop_b, [], []
+            while at < len(parts) and lengths[parts[at][1]] <= end:
+                i, stop_a, k, stop_b = parts[at]
+                if stop_a - i == 1 == stop_b - k:
+                    groups.append(f"{a[i]}|{b[k]}")
+                    links += a[i] << 32 | b[k], 1
+                else:
+                    groups.append(f"{','.join(map(str, a[i:stop_a]))}|{','.join(map(str, b[k:stop_b]))}")
+                    links += linked(a[i:stop_a], b[k:stop_b])
+                at += 1
+            yield unit, (stop_a - from_a, stop_b - from_b, at - first, ";".join(groups), array("q", links).tobytes())
 
     def text(self, text: str | None) -> tuple[int, int, int, str | None, np.ndarray, np.ndarray]:
         """The whole text's numbers and groups, and its different id pairs with their numbers of links."""
         nothing = np.empty(0, np.int64)
         listed = (UNIT_END.split(text) if self.in_units else [text]) if text else []
         units = Counter(listed)
-        new = [u for u in units if u not in self.known]
-        fresh = dict(chain.from_iterable(self.aligned(new[at : at + 1000]) for at in range(0, len(new), 1000)))
-        found = {u: fresh[u] if u in fresh else self.known[u] for u in units}
-        if len(self.known) + len(fresh) > MOST_UNITS:
-            self.known = {}
-        self.known.update(islice(((u, e) for u, e in fresh.items() if len(u) <= LONGEST_KEPT), MOST_UNITS))
+        found = {u: self.known.get(u) or self.older.get(u) for u in units}
+        new = [u for u, known in found.items() if not known]
+        # A last unit that ends in a blank would not be cut from the one behind it.
+        alone = [[u] for u in new if not u or u[-1].isspace()]
+        together = [u for u in new if u and not u[-1].isspace()]
+        found.update(chain.from_iterable(map(self.align, [*alone, *(together[i : i + 1000] for i in range(0, len(together), 1000))])))
+        if len(self.known) + len(found) > MOST_UNITS:
+            self.older, self.known = self.known, {}
+        self.known.update(islice(((u, e) for u, e in found.items() if len(u) <= LONGEST_KEPT), MOST_UNITS))
         parts = list(found.values())
         if not parts or None in parts:
             return 0, 0, 0, None, nothing, nothing
