@@ -119,17 +119,18 @@ def test_spearman_ranks_ties_by_average(spark):
     assert got["const"][1] is None and got["few"] == (5, None)
 
 
-def test_sliding_spearman_matches_each_window(spark):
+@pytest.mark.parametrize("group_rows", [30_000, 12])
+def test_sliding_spearman_matches_each_window(spark, group_rows):
     random.seed(9)
     base = datetime(2024, 7, 1)
     rows = []
     for h in range(120):
         for _ in range(3):
             x = float(random.randint(0, 4))
-            rows.append((base + timedelta(hours=h), x, None if random.random() < 0.2 else random.random(), random.random() + h % 3))
+            rows.append((base + timedelta(hours=h), x, None if random.random() < 0.2 else random.random(), 0.5 if random.random() < 0.4 else random.random() + h % 3))
     df = spark.createDataFrame(rows, "ts timestamp_ntz, a double, b double, predicted_demand double")
     h0 = int((base - datetime(1970, 1, 1)).total_seconds() // 3600)
-    out = correlation.sliding_spearman(df, ("a", "b"), h0 + 40, h0 + 119, 30, stride=1, block=7)
+    out = correlation.sliding_spearman(df, ("a", "b"), h0 + 40, h0 + 119, 30, stride=1, block=7, group_rows=group_rows)
     got = {(r["feature"], r["as_of_h"] - h0): (r["n_pairs"], r["rho"]) for r in out.collect()}
     assert sorted(k for (f, k) in got if f == "a") == list(range(40, 120))
     for f, col in (("a", 1), ("b", 2)):

@@ -5,10 +5,11 @@ split into range buckets by approximate quantiles, and each value's rank is
 its bucket's offset plus its running count inside the bucket. No task ever
 sorts a whole feature.
 
-Over sliding windows, ranks depend on the window, so partial sums cannot be
-merged. Rows are copied to blocks of evaluation hours (one copy per block
-they touch rather than one per window). Each block group, whose size is
-bounded by the window length, then ranks its windows with NumPy.
+Over sliding windows, a value's rank is its rank within a range of values,
+plus the window's count in all lower ranges. Groups of one value range and one
+block of evaluation hours are ranked with NumPy, so none holds a whole window.
+What they return has one row per window and different value of the input, not
+per row of the log: counts and coarse measurements repeat a lot.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.stats import safe_pearson
 from tidemark.functions.time import hour_at, hour_index
+from tidemark.workspace import materialize
 
 
 def long_pairs(joined: DataFrame, features: tuple[str, ...], y: str = "predicted_demand") -> DataFrame:
@@ -56,6 +58,56 @@ def spearman(pairs: DataFrame, groups: list[str], min_pairs: int = 10) -> DataFr
     return agg.select(*groups, "n_pairs", F.when(F.col("n_pairs") >= min_pairs, F.col("rho")).alias("rho"))
 
 
+def _window_ranks(rows: DataFrame, value: str, parts: int, ends: tuple[int, int], window: int, stride: int, block: int) -> DataFrame:
+    """(feature, as_of_h, x, n, total, squares) of the ranks that `value` has in each window, per value of x.
+
+    A group ranks the values of one range in the windows of one block of hours; the counts of lower ranges come on top.
+    """
+    first_h, last_h = ends
+    if parts == 1:
+        ranged = rows.withColumn("part", F.lit(0))
+    else:
+        bounds = rows.groupBy("feature").agg(F.percentile_approx(value, [i / parts for i in range(1, parts)], 10_000).alias("bounds"))
+        # One row per feature: bounded by the feature list.
+        ranged = rows.join(F.broadcast(bounds), "feature").withColumn("part", F.size(F.filter("bounds", lambda b: b < F.col(value)))).drop("bounds")
+    low = F.floor((F.greatest(F.col("h"), F.lit(first_h)) - first_h) / block)
+    high = F.floor((F.least(F.col("h") + window - 1, F.lit(last_h)) - first_h) / block)
+    blocks = ranged.withColumn("block", F.explode(F.sequence(low, high)))
+
+    def ranks(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        feature, blk, part = key
+        start = first_h + blk * block
+        ends = np.array([e for e in range(start, min(start + block, last_h + 1)) if (e - first_h) % stride == 0], dtype=np.int64)
+        group = group.sort_values(value, kind="stable")
+        v, x, h = (group[c].to_numpy() for c in (value, "x", "h"))
+        count = group["w"].to_numpy()[:, None] * ((h[:, None] > ends - window) & (h[:, None] <= ends))
+        last = np.flatnonzero(np.append(v[1:] != v[:-1], True))
+        upto = np.cumsum(count, axis=0)[last]
+        before = np.vstack([np.zeros_like(upto[:1]), upto[:-1]])
+        rank = np.repeat((before + upto + 1) / 2.0, np.diff(last, prepend=-1), axis=0)
+        values, code = np.unique(x, return_inverse=True)
+        order = np.argsort(code, kind="stable")
+        firsts = np.searchsorted(code[order], np.arange(len(values)))
+        n, total, squares = (np.add.reduceat(m[order], firsts, axis=0) for m in (count, count * rank, count * rank * rank))
+        at, end = np.nonzero(n)
+        columns = {"as_of_h": ends[end], "x": values[at], "n": n[at, end], "total": total[at, end], "squares": squares[at, end]}
+        return pd.DataFrame(columns).assign(feature=feature, part=part)[["feature", "part", "as_of_h", "x", "n", "total", "squares"]]
+
+    schema = "feature string, part int, as_of_h long, x double, n long, total double, squares double"
+    local = blocks.groupBy("feature", "block", "part").applyInPandas(ranks, schema)
+    if parts == 1:
+        return local.drop("part")
+    local = materialize(local)
+    counts = local.groupBy("feature", "as_of_h", "part").agg(F.sum("n").alias("below"))
+    lower = Window.partitionBy("feature", "as_of_h").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("feature", "as_of_h", "part", F.coalesce(F.sum("below").over(lower), F.lit(0)).alias("below"))
+    local = local.join(offsets, ["feature", "as_of_h", "part"])
+    n, below, total = F.col("n"), F.col("below").cast("double"), F.col("total")
+    return local.groupBy("feature", "as_of_h", "x").agg(
+        F.sum("n").alias("n"), F.sum(total + below * n).alias("total"), F.sum(F.col("squares") + 2 * below * total + below * below * n).alias("squares")
+    )
+
+
 def sliding_spearman(
     joined: DataFrame,
     features: tuple[str, ...],
@@ -63,78 +115,36 @@ def sliding_spearman(
     last_h: int,
     window: int,
     stride: int = 1,
-    block: int = 24,
+    block: int = 48,
     min_pairs: int = 10,
     y: str = "predicted_demand",
+    group_rows: int = 30_000,
 ) -> DataFrame:
     """(feature, as_of_h, n_pairs, rho) for as_of = first_h + k·stride <= last_h.
 
-    The window of as_of holds rows with as_of − window < h <= as_of. Rows keep
-    all inputs side by side, so the forecast's ranks in a window are computed
-    once and shared by every input without missing values there.
+    The window of as_of holds rows with as_of − window < h <= as_of. Where a window has more than `group_rows` rows,
+    its values are ranked in several ranges.
     """
-    e0 = first_h
-    h = hour_index(F.col("ts"))
-    rows = joined.select(h.alias("h"), F.col(y).cast("double").alias("_y"), *[F.col(f).cast("double").alias(f) for f in features])
-    rows = rows.where(F.col("_y").isNotNull() & ~F.isnan("_y"))
-    useful = rows.where((F.col("h") + window - 1 >= e0) & (F.col("h") <= last_h))
-    lo_b = F.floor((F.greatest(F.col("h"), F.lit(e0)) - e0) / block)
-    hi_b = F.floor((F.least(F.col("h") + window - 1, F.lit(last_h)) - e0) / block)
-    blocks = useful.withColumn("blk", F.explode(F.sequence(lo_b, hi_b)))
-    names = list(features)
-
-    def average_rank(v: np.ndarray) -> np.ndarray:
-        # Defined here so the grouped function ships by value to the Python workers.
-        order = np.argsort(v, kind="mergesort")
-        s = v[order]
-        edges = np.flatnonzero(np.concatenate(([True], s[1:] != s[:-1], [True])))
-        ranks = np.empty(len(v))
-        ranks[order] = np.repeat((edges[:-1] + edges[1:] + 1) / 2.0, np.diff(edges))
-        return ranks
-
-    def pearson(rx: np.ndarray, ry: np.ndarray) -> float | None:
-        dx = rx - rx.mean()
-        dy = ry - ry.mean()
-        den = np.sqrt((dx * dx).sum() * (dy * dy).sum())
-        return None if den == 0.0 else float((dx * dy).sum() / den)
-
-    def per_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        blk = int(pdf["blk"].iloc[0])
-        pdf = pdf.sort_values("h", kind="stable")
-        hs = pdf["h"].to_numpy()
-        ys = pdf["_y"].to_numpy(dtype=float)
-        xs = {f: pdf[f].to_numpy(dtype=float) for f in names}
-        out = []
-        start = e0 + blk * block
-        for a in range(start, min(start + block, last_h + 1)):
-            if (a - e0) % stride:
-                continue
-            lo = np.searchsorted(hs, a - window, side="right")
-            hi = np.searchsorted(hs, a, side="right")
-            if hi == lo:
-                continue
-            y_win = ys[lo:hi]
-            ry_all = None
-            for f in names:
-                x_win = xs[f][lo:hi]
-                ok = ~np.isnan(x_win)
-                n = int(ok.sum())
-                if n == 0:
-                    continue
-                if n < min_pairs:
-                    out.append((f, a, n, None))
-                    continue
-                if n == len(x_win):
-                    if ry_all is None:
-                        ry_all = average_rank(y_win)
-                    ry, rx = ry_all, average_rank(x_win)
-                else:
-                    ry, rx = average_rank(y_win[ok]), average_rank(x_win[ok])
-                out.append((f, a, n, pearson(rx, ry)))
-        return pd.DataFrame(out, columns=["feature", "as_of_h", "n_pairs", "rho"])
-
-    schema = "feature string, as_of_h long, n_pairs long, rho double"
-    return blocks.groupBy("blk").applyInPandas(per_block, schema)
+    useful = (F.col("h") > first_h - window) & (F.col("h") <= last_h)
+    pairs = long_pairs(joined, features, y).where(useful).groupBy("feature", "h", "x", "y").agg(F.count(F.lit(1)).alias("w"))
+    pairs = materialize(pairs)
+    most = pairs.groupBy("feature", F.floor(F.col("h") / window)).count().agg(F.max("count")).first()[0] or 0
+    parts = 1 + int(most * (window + block) / window // group_rows)
+    slide = lambda rows, value: _window_ranks(rows, value, parts, (first_h, last_h), window, stride, block)
+    by_y = slide(pairs, "y").select("feature", "as_of_h", "x", F.col("total").alias("y_total"), F.col("squares").alias("y_squares"))
+    by_x = slide(pairs.groupBy("feature", "h", "x").agg(F.sum("w").alias("w")), "x")
+    # All rows of one x share its rank, so their ranks of y are only needed in sum.
+    sums = by_x.join(by_y, ["feature", "as_of_h", "x"]).groupBy("feature", "as_of_h").agg(
+        F.sum("n").alias("n_pairs"),
+        F.sum(F.col("total") / F.col("n") * F.col("y_total")).alias("xy"),
+        F.sum("squares").alias("xx"),
+        F.sum("y_squares").alias("yy"),
+    )
+    n = F.col("n_pairs")
+    even = n * (n + 1.0) * (n + 1.0) / 4
+    spread = lambda c: F.when(F.col(c) - even > 1e-12 * even, F.col(c) - even)
+    rho = (F.col("xy") - even) / F.sqrt(spread("xx")) / F.sqrt(spread("yy"))
+    return sums.select("feature", "as_of_h", "n_pairs", F.when(n >= min_pairs, rho).alias("rho"))
 
 
 def correlation_stability(current: DataFrame, baseline: DataFrame, threshold: float, min_abs: float) -> DataFrame:
