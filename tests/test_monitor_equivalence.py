@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.config import MonitorConfig
-from tidemark.plans import monitoring_jobs, report_jobs, streaming_jobs
+from tidemark.plans import context, monitoring_jobs, report_jobs, streaming_jobs
 from tidemark.sources import sinks
 from tidemark.streaming.sources import folder_stream
 from tidemark.workspace import new_folder
@@ -51,11 +51,21 @@ def test_an_hour_after_the_usual_period_is_evaluated(spark, sf001):
     assert report_jobs.monitor_hour(spark, sf001, "2025-10-02 00:00:00").isEmpty()
 
 
-def test_input_in_several_files_is_evaluated_as_it_comes(spark, sf001):
+def test_ranges_of_hours_that_late_rows_alter():
+    ranges = streaming_jobs.hours_to_evaluate
+    assert ranges([], None, 100, 120, None, 10) == [(100, 120)]
+    assert ranges([118, 119], 117, 100, 120, 50, 10) == [(118, 120)]
+    assert ranges([95, 119], 118, 100, 120, 50, 10) == [(100, 104), (119, 120)]
+    assert ranges([60], 120, 100, 120, 50, 10) == []
+    assert ranges([40], 120, 100, 120, 50, 10) == [(100, 120)]
+
+
+def test_late_forecasts_and_corrections_reach_the_hours_that_see_them(spark, sf001):
     root = new_folder(spark, "test-monitor")
     cfg = MonitorConfig(eval_start="2024-07-20 00:00:00", eval_end="2024-07-22 00:00:00")
     cut = F.lit("2024-07-20 12:00:00").cast("timestamp_ntz")
     tables = {n: spark.read.parquet(f"{sf001}/{n}.parquet").where("ts < '2024-07-22'") for n in ("prediction_log", "actual_feed")}
+    late = {"prediction_log": "zone_id = 3 and day(ts) = 19", "actual_feed": "source = 'correction' or (zone_id = 1 and day(ts) = 20)"}
 
     def run() -> None:
         streams = [folder_stream(spark, f"{root}/in/{n}/*", df.schema) for n, df in tables.items()]
@@ -63,14 +73,13 @@ def test_input_in_several_files_is_evaluated_as_it_comes(spark, sf001):
 
     for part, later in (("a", False), ("b", True)):
         for n, df in tables.items():
-            df.where((F.col("ts") > cut) == later).write.parquet(f"{root}/in/{n}/{part}")
+            df.where(((F.col("ts") > cut) | F.expr(late[n])) == later).write.parquet(f"{root}/in/{n}/{part}")
         run()
     run()
-    found = sinks.read_metrics(spark, f"{root}/out/metrics")
-    assert found.select("as_of").distinct().count() == 48
-    assert spark.read.json(f"{root}/out/alerts").count() == 48
-    last = report_jobs.monitor_hour(spark, sf001, "2024-07-21 23:00:00", cfg).collect()
-    streamed = {(r["metric"], r["label"]): r["value"] for r in found.where("as_of = '2024-07-21 23:00:00'").collect()}
-    for r in last:
-        if not r["metric"].startswith("correlation"):
-            assert streamed[(r["metric"], r["label"])] == pytest.approx(r["value"], abs=1e-9), r
+    whole = context.with_tables(sf001, "until 22 July", tables)
+    metrics, alerts = report_jobs.evaluate_hours(spark, whole, datetime(2024, 7, 20), datetime(2024, 7, 21, 23), cfg)
+    found, expected = ({(r["as_of"], r["metric"], r["label"]): r["value"] for r in df.collect()} for df in (sinks.read_metrics(spark, f"{root}/out/metrics"), metrics))
+    assert len({hour for hour, _, _ in found}) == 48 and found.keys() == expected.keys()
+    assert all(found[k] == pytest.approx(expected[k], abs=1e-9) for k in expected)
+    lines = lambda df: sorted(map(str, df.select(*alerts.drop("label_kl_value").columns).collect()))
+    assert lines(sinks.current_alerts(spark, f"{root}/out/alerts")) == lines(alerts)

@@ -43,17 +43,20 @@ def test_streamed_bias_streaks_equal_the_batch_ones(spark):
     # Zone 1 breaches for 4 hours, misses one hour, breaches again; zone 2 drops below the volume floor.
     for h, pred, actual in [(0, 10, 5), (1, 10, 5), (2, 10, 5), (3, 10, 5), (5, 10, 5), (6, 5, 5), (7, 10, 5)]:
         rows.append((1, t0 + timedelta(hours=h), datetime(2024, 7, 15, h, 1), float(pred), float(actual)))
+        rows.append((1, t0 + timedelta(hours=h), datetime(2024, 7, 15, h, 2), 0.0, float(actual)))
     rows.append((1, t0 + timedelta(hours=1), datetime(2024, 7, 15, 0, 59), 5.0, 5.0))
     for h, actual in [(0, 6), (1, 6), (2, 4), (3, 6)]:
         rows.append((2, t0 + timedelta(hours=h), datetime(2024, 7, 15, h, 5), 20.0, float(actual)))
     joined = spark.createDataFrame(rows, "zone_id bigint, ts timestamp_ntz, logged_at timestamp_ntz, predicted_demand double, trip_count double")
     batch = performance.bias_streak(performance.zone_bias(joined, cfg), cfg)
     root = tempfile.mkdtemp(prefix="stream-streak-")
-    joined.where(F.hour("ts") < 4).coalesce(1).write.parquet(f"{root}/in/a")
+    # Hour 3 of zone 1 comes late, and hour 1 comes in two parts, the earlier forecast last.
+    early = (F.hour("ts") < 4) & ~((F.hour("ts") == 3) & (F.col("zone_id") == 1)) & (F.minute("logged_at") != 59)
+    joined.where(early).coalesce(1).write.parquet(f"{root}/in/a")
     jobs.bias_streak_stream(folder_stream(spark, f"{root}/in/*", joined.schema, max_files=1), f"{root}/out", f"{root}/ckpt", cfg)
-    joined.where(F.hour("ts") >= 4).coalesce(1).write.parquet(f"{root}/in/b")
+    joined.where(~early).coalesce(1).write.parquet(f"{root}/in/b")
     jobs.bias_streak_stream(folder_stream(spark, f"{root}/in/*", joined.schema, max_files=1), f"{root}/out", f"{root}/ckpt", cfg)
-    streamed = spark.read.parquet(f"{root}/out").select("as_of", "zone_id", "streak", "alert")
+    streamed = jobs.streamed_streaks(spark, f"{root}/out")
     assert _rows(streamed) == _rows(batch)
     z1 = {r["as_of"].hour: r["streak"] for r in batch.where("zone_id = 1").collect()}
     assert z1 == {0: 1, 1: 0, 2: 1, 3: 2, 5: 1, 6: 0, 7: 1}

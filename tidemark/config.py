@@ -136,6 +136,11 @@ class MonitorConfig:
     def features(self) -> tuple[str, ...]:
         return self.numeric_features + self.categorical_features
 
+    @property
+    def reach(self) -> int:
+        """How many hours back the longest window looks, the evaluation hour included."""
+        return max(self.drift_window, self.variance_lookback, self.calibration_window, *self.error_windows)
+
     def for_hours(self, first: datetime, last: datetime) -> MonitorConfig:
         """The same monitoring of a few hours only, with no more of the log than their windows reach.
 
@@ -144,13 +149,12 @@ class MonitorConfig:
         early = first - timedelta(hours=self.bias_streak_alert - 1)
         opening = datetime.fromisoformat(self.eval_start)
         start = max(early, opening) if first >= opening else early
-        reach = max(self.drift_window, self.variance_lookback, self.calibration_window, *self.error_windows)
         after = str(last + timedelta(hours=1))
         return replace(
             self,
             eval_start=str(start),
             eval_end=after,
-            log_start=str(start - timedelta(hours=reach)),
+            log_start=str(start - timedelta(hours=self.reach)),
             log_end=after,
             baseline_log=self.baseline_log or (self.log_start, self.log_end),
         )

@@ -20,23 +20,29 @@ from tidemark.operators.correlation import long_pairs, sliding_spearman, spearma
 from tidemark.operators.performance import bias_streak, calibration_error, rolling_error, variance_band, zone_bias
 from tidemark.sources import actuals, prediction_log, weather
 from tidemark.sources.tables import read_table
-from tidemark.workspace import memoized
+from tidemark.workspace import forget, memoized
 
 DEFAULT_VERSION = "1"
 
 
-_VIEWS: dict[str, tuple[str, dict[str, str]]] = {}
+_VIEWS: dict[str, tuple[str, dict[str, DataFrame]]] = {}
 
 
-def with_tables(data_dir: str, name: str, tables: dict[str, str]) -> str:
-    """A name that jobs take in place of `data_dir`: the listed tables are read from other paths, the rest from there."""
+def with_tables(data_dir: str, name: str, tables: dict[str, DataFrame]) -> str:
+    """A name that jobs take in place of `data_dir`: the given tables replace those of the folder."""
     _VIEWS[name] = (data_dir, tables)
     return name
 
 
+def release(name: str) -> None:
+    """Drop such a name and all that was kept for it."""
+    _VIEWS.pop(name, None)
+    forget(name)
+
+
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     folder, tables = _VIEWS.get(data_dir, (data_dir, {}))
-    return spark.read.parquet(tables[name]) if name in tables else read_table(spark, folder, name)
+    return tables[name] if name in tables else read_table(spark, folder, name)
 
 
 def _folder(data_dir: str) -> str:

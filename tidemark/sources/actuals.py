@@ -68,6 +68,14 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     return current.select(*STORE_COLUMNS)
 
 
+def store_before(spark: SparkSession, store_path: str, tag: str) -> DataFrame:
+    """The store without what the upsert named `tag` wrote; no rows if that was the first."""
+    current = read_current(spark, store_path, "date", without=tag)
+    if current is None:
+        return read_store(spark, store_path).limit(0)
+    return current.select(*STORE_COLUMNS)
+
+
 def scan_actuals(store: DataFrame, start: str, end: str) -> DataFrame:
     """Settled actuals of [start, end)."""
     return store.where(

@@ -7,18 +7,18 @@ batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.config import MonitorConfig
 from tidemark.functions.time import floor_hour, hour_at, hour_index, instant_hours, ntz_as_utc
+from tidemark.operators.drift import eval_range
+from tidemark.operators.performance import bias_streak, zone_bias
 from tidemark.sources import actuals
 from tidemark.sources.trips import keep_condition
+from tidemark.sources.versioned import read_current, replace_rows
 from tidemark.streaming.sources import drain
+from tidemark.workspace import materialize
 
 
 def upsert_actuals_stream(feed: DataFrame, store_path: str, quarantine_path: str, checkpoint: str):
@@ -120,52 +120,50 @@ def joined_log_stream(log: DataFrame, feed: DataFrame, sink_path: str, checkpoin
     return drain(q)
 
 
-# ------------------------------------------------------------ keyed streaks
-
-STREAK_OUTPUT = "as_of timestamp_ntz, zone_id long, streak int, alert boolean"
-STREAK_STATE = "last_hour long, streak int"
-
-
-def _streak_updater(first_h: int, last_h: int, min_actual: float, threshold: float, alert_at: int) -> Callable:
-    def update(key, batches, state: GroupState):
-        last_hour, streak = state.get if state.exists else (None, 0)
-        frames = [b for b in batches if len(b)]
-        rows = pd.concat(frames) if frames else pd.DataFrame(columns=["h", "logged_at", "predicted_demand", "trip_count"])
-        rows = rows[(rows["h"] >= first_h) & (rows["h"] <= last_h)]
-        out = []
-        if len(rows):
-            rows = rows.sort_values(["h", "logged_at", "predicted_demand"], kind="stable")
-            firsts = rows.groupby("h", sort=True).head(1)
-            for h, pred, actual in zip(firsts["h"], firsts["predicted_demand"], firsts["trip_count"]):
-                if actual < min_actual:
-                    continue
-                breached = abs((pred - actual) / actual) > threshold
-                if breached:
-                    streak = streak + 1 if last_hour is not None and last_hour == h - 1 and streak > 0 else 1
-                else:
-                    streak = 0
-                last_hour = int(h)
-                out.append((int(h), int(key[0]), int(streak), bool(streak >= alert_at)))
-            state.update((last_hour, int(streak)))
-        frame = pd.DataFrame(out, columns=["h", "zone_id", "streak", "alert"])
-        frame["as_of"] = pd.to_datetime(frame["h"] * 3600, unit="s")
-        yield frame[["as_of", "zone_id", "streak", "alert"]]
-
-    return update
-
-
 def bias_streak_stream(joined: DataFrame, sink_path: str, checkpoint: str, cfg: MonitorConfig = MonitorConfig()):
-    """Per-zone streak of bias breaches carried across micro-batches as keyed state.
+    """Each zone's streak of bias breaches, one row per zone and hour however often the hour is delivered.
 
-    The state is (last evaluated hour, streak). A zone's hours are processed in
-    order within a batch; an hour missing or below the volume floor resets the
-    streak, as in the batch computation. Input arrives ordered by hour.
+    The state of a zone is its first forecast and its streak per hour, kept as tables in `sink_path`. A batch judges its
+    zones again from the earliest hour that it brings, starting where the streak that reaches this hour began. So late
+    rows, hours split over batches and replayed batches all lead to the streaks of the batch job.
     """
-    from tidemark.operators.drift import eval_range
-
     first_h, last_h = eval_range(cfg)
-    rows = joined.select("zone_id", hour_index(F.col("ts")).alias("h"), "logged_at", "predicted_demand", "trip_count")
-    fn = _streak_updater(first_h, last_h, cfg.bias_min_actual, cfg.bias_threshold, cfg.bias_streak_alert)
-    streaks = rows.groupBy("zone_id").applyInPandasWithState(fn, STREAK_OUTPUT, STREAK_STATE, "append", GroupStateTimeout.NoTimeout)
-    q = streaks.writeStream.format("parquet").option("path", sink_path).option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start()
+    h = hour_index(F.col("ts"))
+    rows = joined.where((h >= first_h) & (h <= last_h)).select("zone_id", "ts", "logged_at", "predicted_demand", "trip_count")
+    first = F.min(F.struct("logged_at", "predicted_demand", "trip_count")).alias("f")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = materialize(batch.groupBy("zone_id", "ts").agg(first).select("zone_id", "ts", "f.*").withColumn("date", F.to_date("ts")))
+        if new.isEmpty():
+            return
+        known = read_current(spark, f"{sink_path}/forecasts", "date")
+        both = new if known is None else new.unionByName(known.join(new, ["date", "zone_id", "ts"], "left_semi"))
+        merged = both.groupBy("date", "zone_id", "ts").agg(first).select("zone_id", "ts", "f.*", "date")
+        replace_rows(spark, merged, f"{sink_path}/forecasts", "date", new.select("date", "zone_id", "ts"), f"b{batch_id}")
+
+        since = new.groupBy("zone_id").agg(F.min("ts").alias("since"))
+        streaks = read_current(spark, f"{sink_path}/streaks", "date")
+        running = F.lit(0)
+        if streaks is not None:
+            before = streaks.select("zone_id", F.timestamp_add("HOUR", F.lit(1), "as_of").alias("since"), "streak")
+            since, running = since.join(before, ["zone_id", "since"], "left"), F.coalesce("streak", F.lit(0))
+        since = since.select("zone_id", "since", F.timestamp_add("HOUR", -running, "since").alias("start"))
+        forecasts = read_current(spark, f"{sink_path}/forecasts", "date").join(since, "zone_id")
+        again = forecasts.where(F.col("ts") >= F.col("start"))
+        judged = bias_streak(zone_bias(again.drop("since", "start"), cfg), cfg).join(since, "zone_id").where(F.col("as_of") >= F.col("since"))
+        hours = forecasts.where(F.col("ts") >= F.col("since")).select("date", "zone_id", F.col("ts").alias("as_of"))
+        out = judged.select("as_of", "zone_id", "streak", "alert", F.to_date("as_of").alias("date"))
+        replace_rows(spark, out, f"{sink_path}/streaks", "date", hours, f"b{batch_id}")
+
+    q = rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     return drain(q)
+
+
+STREAKS = "as_of timestamp_ntz, zone_id bigint, streak int, alert boolean"
+
+
+def streamed_streaks(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The streak of every zone and hour judged so far."""
+    streaks = read_current(spark, f"{sink_path}/streaks", "date")
+    return spark.createDataFrame([], STREAKS) if streaks is None else streaks.select("as_of", "zone_id", "streak", "alert")

@@ -53,6 +53,10 @@ def memoized(spark: SparkSession, key: tuple, build: Callable[[], DataFrame]) ->
     return hit
 
 
-def forget() -> None:
-    """Drop the memo of reused tables, so the next job rebuilds them."""
-    _MEMO.clear()
+def forget(part: object = None) -> None:
+    """Drop the memo of reused tables, or of those whose key has `part`, so the next job rebuilds them.
+
+    Spark removes their checkpoint files once nothing refers to them, where `spark.cleaner.referenceTracking.cleanCheckpoints` is set.
+    """
+    for key in [k for k in _MEMO if part is None or part in k]:
+        del _MEMO[key]
