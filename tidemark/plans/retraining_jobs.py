@@ -81,7 +81,7 @@ def run_retrain_cycle(
     train_cfg: TrainConfig = TRAIN,
     joined: DataFrame | None = None,
 ) -> tuple[dict, DataFrame | None]:
-    """One attempt: split, fit a challenger with early stopping on the holdout, compare, register.
+    """One attempt: split, fit a challenger with early stopping on the holdout, compare it with the champion in service, register.
 
     Returns the event as a dict and, when promoted, the challenger's train rows
     so the caller can re-profile them.
@@ -96,9 +96,8 @@ def run_retrain_cycle(
     train = split.rows.where(F.col("split") == "train")
     holdout = split.rows.where(F.col("split") == "holdout")
     challenger = fit_forecaster(train, holdout, train_cfg)
-    champion = serving.models_by_version(spark, data_dir, [champion_version or "1"], store)[champion_version or "1"]
     cols = ["zone_id", "trip_count", *[c for c in MODEL_INPUTS if c != "zone_id"]]
-    both = predict(champion, holdout.select(*cols), "champion_pred")
+    both = serving.version_forecasts(spark, data_dir, holdout.select(*cols), champion_version or "1", store, "champion_pred")
     both = predict(challenger.model, both, "challenger_pred")
     gate = retraining.promotion_gate(both, "champion_pred", "challenger_pred", cfg.min_improvement).first()
     version = store.next_version(train_cfg.model_name, taken=registered_versions(spark, data_dir))
