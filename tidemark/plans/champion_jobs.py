@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from tidemark.config import MonitorConfig, RetrainConfig, TrainConfig
 from tidemark.functions.time import hour_at, hour_index, instant_hours, ntz_literal
-from tidemark.operators import profile
-from tidemark.operators.correlation import long_pairs, spearman
 from tidemark.plans import context as ctx
 from tidemark.plans import monitoring_jobs as mon
-from tidemark.plans.retraining_jobs import alerts_with_reference
+from tidemark.plans.retraining_jobs import alerts_with_reference, champion_references
 from tidemark.sources import registry
 from tidemark.workspace import memoized
 
@@ -36,11 +34,7 @@ def tenure_alerts(spark: SparkSession, data_dir: str, began: datetime, version:
     Evaluation begins after the promotion, so no bias streak reaches back across it; other windows do.
     """
     joined = ctx.monitored_log(spark, data_dir, cfg)
-    between = lambda a, b: joined.where((F.col("ts") > ntz_literal(a)) & (F.col("ts") <= ntz_literal(b)))
-    trained = between(began - timedelta(days=retrain.lookback_days), began - timedelta(days=retrain.holdout_days))
-    snap = profile.reference_snapshot(trained.withColumnRenamed("ts", "hour_ts"), version)
-    first = between(began, began + timedelta(hours=cfg.baseline_hours))
-    baseline = spearman(long_pairs(first, cfg.numeric_features), ["feature"], cfg.correlation_min_pairs).where(F.col("rho").isNotNull())
+    snap, baseline = champion_references(spark, data_dir, version, began, cfg, retrain)
     own = replace(cfg, eval_start=str(began + ONE_HOUR), eval_end=str(until + ONE_HOUR))
     return alerts_with_reference(spark, joined, snap, baseline, own)
 

@@ -8,6 +8,7 @@ start from a short lineage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from tidemark.functions.time import ntz_literal
 from tidemark.operators import demand, drift, features, profile
 from tidemark.operators.correlation import long_pairs, sliding_spearman, spearman
 from tidemark.operators.performance import bias_streak, calibration_error, rolling_error, variance_band, zone_bias
-from tidemark.sources import actuals, prediction_log, weather
+from tidemark.sources import actuals, prediction_log, state, weather
 from tidemark.sources.tables import read_table
 from tidemark.workspace import forget, memoized
 
@@ -87,9 +88,17 @@ def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_features(spark, data_dir).where(F.col("split") == "train")
 
 
+def kept(spark: SparkSession, data_dir: str, name: str, key: object, tables: tuple[str, ...], build: Callable[[], DataFrame], may_grow: bool = False) -> DataFrame:
+    """What an earlier application stored, or `build()`, which is then stored; tables of a view are built anew."""
+    return build() if data_dir in _VIEWS else state.kept(spark, data_dir, name, key, tables, build, may_grow)
+
+
 def snapshot(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    """The profile of the training rows, stored per version and built again only for new trips or weather."""
     data_dir = _folder(data_dir)
-    return memoized(spark, ("snapshot", data_dir, version), lambda: profile.reference_snapshot(train_rows(spark, data_dir), version))
+    key, tables = (version, SplitConfig(), DemandConfig()), ("trips", "weather_payloads")
+    build = lambda: profile.reference_snapshot(train_rows(spark, data_dir), version)
+    return memoized(spark, ("snapshot", data_dir, version), lambda: kept(spark, data_dir, "reference_snapshot", key, tables, build))
 
 
 def probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,18 +156,28 @@ def null_rates(spark: SparkSession, data_dir: str, cfg: MonitorConfig) -> DataFr
 
 
 def correlation_baseline(spark: SparkSession, data_dir: str, cfg: MonitorConfig, version: str = DEFAULT_VERSION) -> DataFrame:
-    """Spearman of each input with the forecast over the first `baseline_hours` joined hours."""
+    """Spearman of each input with the forecast over the first `baseline_hours` joined hours.
 
+    Once the log has all these hours, the baseline is stored for its version, and later applications reuse it.
+    """
     start, end = cfg.baseline_log or (cfg.log_start, cfg.log_end)
+    key = (start, end, cfg.baseline_hours, cfg.numeric_features, cfg.correlation_min_pairs, version)
 
     def build() -> DataFrame:
         j = join_log(spark, data_dir, start, end) if cfg.baseline_log else monitored_log(spark, data_dir, cfg)
-        first = j.select(F.min("ts")).first()[0]
-        period = j if first is None else j.where(F.col("ts") < ntz_literal(first + timedelta(hours=cfg.baseline_hours)))
-        rho = spearman(long_pairs(period, cfg.numeric_features), ["feature"], cfg.correlation_min_pairs)
-        return rho.where(F.col("rho").isNotNull()).select(F.lit(version).alias("version"), "feature", "n_pairs", "rho")
+        first, last = j.select(F.min("ts"), F.max("ts")).first()
+        after = None if first is None else first + timedelta(hours=cfg.baseline_hours)
+        period = j if first is None else j.where(F.col("ts") < ntz_literal(after))
+
+        def measure() -> DataFrame:
+            rho = spearman(long_pairs(period, cfg.numeric_features), ["feature"], cfg.correlation_min_pairs)
+            return rho.where(F.col("rho").isNotNull()).select(F.lit(version).alias("version"), "feature", "n_pairs", "rho")
+
+        if first is None or last < after:
+            return measure()
+        return kept(spark, data_dir, "correlation_baseline", key, ("prediction_log", "actual_feed"), measure, may_grow=True)
 
-    return memoized(spark, ("corr_baseline", data_dir, start, end, cfg.baseline_hours, cfg.numeric_features, cfg.correlation_min_pairs, version), build)
+    return memoized(spark, ("corr_baseline", data_dir, key), build)
 
 
 def sliding_rho(spark: SparkSession, data_dir: str, cfg: MonitorConfig, stride: int = 1, sample_rate: float | None = None) -> DataFrame:

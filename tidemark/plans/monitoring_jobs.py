@@ -143,14 +143,7 @@ def spearman_by_feature(
 
 def correlation_baseline(spark: SparkSession, data_dir: str, version: str = ctx.DEFAULT_VERSION, cfg: MonitorConfig = MONITOR) -> DataFrame:
     """Baseline correlations stored per version; an existing version is never overwritten."""
-    base = ctx.correlation_baseline(spark, data_dir, cfg, version)
-    folder = new_folder(spark, "correlation_baselines")
-    save_correlation_baseline(base, folder, version)
-    return base
-
-
-def save_correlation_baseline(base: DataFrame, root: str, version: str) -> None:
-    base.drop("version").write.mode("ignore").parquet(f"{root}/version={version}")
+    return ctx.correlation_baseline(spark, data_dir, cfg, version)
 
 
 def correlation_stability(spark: SparkSession, data_dir: str, cfg: MonitorConfig = MONITOR) -> DataFrame:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.config import PROFILED_NUMERIC
 from tidemark.operators import profile
 from tidemark.plans import context as ctx
-from tidemark.workspace import new_folder
+from tidemark.sources import state
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,34 +28,17 @@ def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.categorical_profile(ctx.train_rows(spark, data_dir), "zone_id")
 
 
-def save_snapshot(spark: SparkSession, snap: DataFrame, root: str, version: str) -> DataFrame:
-    """Store a snapshot under its version and point `current` at it.
-
-    Versions are immutable folders: saving an existing version leaves it as
-    it is. The pointer is an append-only table of (version, moved_at); the
-    latest row names the current version, so moving it deletes nothing.
-    """
-    snap.write.mode("ignore").parquet(f"{root}/versions/version={version}")
-    pointer = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("moved_at"))
-    pointer.write.mode("append").parquet(f"{root}/pointer")
-    return load_current_snapshot(spark, root)
-
-
-def current_version(spark: SparkSession, root: str) -> str:
-    return spark.read.parquet(f"{root}/pointer").select(F.max_by("version", "moved_at")).first()[0]
-
-
-def load_current_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The snapshot `current` points at; fails when it lacks the target profile."""
-    version = current_version(spark, root)
-    snap = spark.read.parquet(f"{root}/versions/version={version}").withColumn("version", F.lit(version))
-    return profile.load_snapshot(snap)
+def build_reference_snapshot(spark: SparkSession, data_dir: str, version: str = ctx.DEFAULT_VERSION) -> DataFrame:
+    """Store the snapshot under its version and make that the current one."""
+    snap = profile.load_snapshot(ctx.snapshot(spark, data_dir, version))
+    state.point(spark, data_dir, "reference_snapshot", version)
+    return snap
 
 
-def build_reference_snapshot(spark: SparkSession, data_dir: str, version: str = ctx.DEFAULT_VERSION) -> DataFrame:
-    snap = ctx.snapshot(spark, data_dir, version)
-    saved = save_snapshot(spark, snap.drop("version"), new_folder(spark, "reference_snapshots"), version)
-    return saved.select(*snap.columns)
+def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot made current last, by whichever application; fails when it lacks the target profile."""
+    version = state.current(spark, data_dir, "reference_snapshot") or ctx.DEFAULT_VERSION
+    return profile.load_snapshot(ctx.snapshot(spark, data_dir, version))
 
 
 def reference_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

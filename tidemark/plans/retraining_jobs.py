@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,7 @@ from tidemark.operators.model import fit_forecaster, predict
 from tidemark.plans import context as ctx
 from tidemark.plans import monitoring_jobs as mon
 from tidemark.plans import serving_jobs as serving
-from tidemark.plans.profile_jobs import save_snapshot
-from tidemark.sources import registry
+from tidemark.sources import registry, state
 from tidemark.sources.model_store import ModelStore
 from tidemark.workspace import materialize, memoized, new_folder
 
@@ -80,11 +79,10 @@ def run_retrain_cycle(
     cfg: RetrainConfig = RETRAIN,
     train_cfg: TrainConfig = TRAIN,
     joined: DataFrame | None = None,
-) -> tuple[dict, DataFrame | None]:
+) -> dict:
     """One attempt: split, fit a challenger with early stopping on the holdout, compare it with the champion in service, register.
 
-    Returns the event as a dict and, when promoted, the challenger's train rows
-    so the caller can re-profile them.
+    Returns the event as a dict.
     """
     joined = joined if joined is not None else ctx.monitored_log(spark, data_dir, MONITOR)
     event = {"as_of": as_of, "attempted": True, "promoted": False, "champion_rmse": None, "challenger_rmse": None, "improvement_pct": None, "new_version": None}
@@ -92,7 +90,7 @@ def run_retrain_cycle(
         split = retraining.retrain_split(joined, as_of, MODEL_INPUTS, cfg)
     except retraining.RetrainDataError:
         event["outcome"] = "data_error"
-        return event, None
+        return event
     train = split.rows.where(F.col("split") == "train")
     holdout = split.rows.where(F.col("split") == "holdout")
     challenger = fit_forecaster(train, holdout, train_cfg)
@@ -110,7 +108,7 @@ def run_retrain_cycle(
         promoted=bool(gate["promote"]),
         outcome="promoted" if gate["promote"] else "challenger_did_not_beat_champion",
     )
-    return event, (train if gate["promote"] else None)
+    return event
 
 
 def event_frame(spark: SparkSession, events: list[dict]) -> DataFrame:
@@ -135,11 +133,11 @@ def retrain_cycle(spark: SparkSession, data_dir: str, as_of: str = RETRAIN.as_of
         folder = new_folder(spark, "retrain_cycle")
         store = ModelStore(spark, folder + "/models")
         champion = champion_at(spark, data_dir, as_of)
-        event, train_rows = run_retrain_cycle(spark, data_dir, as_of, store, champion, cfg)
+        event = run_retrain_cycle(spark, data_dir, as_of, store, champion, cfg)
         events = event_frame(spark, [event])
         events.write.mode("append").json(folder + "/retrain_events")
         if event["promoted"]:
-            promote_and_rebaseline_rows(spark, data_dir, store, event["new_version"], champion, train_rows, as_of, folder)
+            promote_version(spark, data_dir, store, event["new_version"], champion, as_of, retrain=cfg)
         return events
 
     return memoized(spark, ("retrain_cycle", data_dir, as_of, cfg), build)
@@ -151,47 +149,64 @@ def retrain_event_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples(retrain_cycle(spark, data_dir))
 
 
-def promote_and_rebaseline_rows(
-    spark: SparkSession,
-    data_dir: str,
-    store: ModelStore,
-    new_version: str,
-    previous: str | None,
-    train_rows: DataFrame,
-    promoted_at: str,
-    folder: str,
-    cfg: MonitorConfig = MONITOR,
-) -> DataFrame:
-    """Move the champion alias, re-profile the new champion's training rows,
-    retire the correlation baseline and reset the bias streaks.
-
-    Metric and alert history are left untouched. The new correlation baseline
-    is measured over the hours after the promotion, once they have passed.
-    Returns one row per action taken.
+def champion_references(
+    spark: SparkSession, data_dir: str, version: str, began: datetime, cfg: MonitorConfig = MONITOR, retrain: RetrainConfig = RETRAIN, joined: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """What a champion in service since `began` is judged by: a profile of its training rows, and its first correlations.
+
+    Both are stored per version and promotion, the correlations once all their hours have passed, and reused by later
+    applications. References for a log given as `joined` are not stored.
+    """
+    log = joined if joined is not None else ctx.monitored_log(spark, data_dir, cfg)
+    between = lambda a, b: log.where((F.col("ts") > ntz_literal(a)) & (F.col("ts") <= ntz_literal(b)))
+    settled = began + timedelta(hours=cfg.baseline_hours)
+    key = (version, str(began), retrain.lookback_days, retrain.holdout_days, cfg.baseline_hours, cfg.numeric_features, cfg.correlation_min_pairs)
+
+    def profiled() -> DataFrame:
+        trained = between(began - timedelta(days=retrain.lookback_days), began - timedelta(days=retrain.holdout_days))
+        return profile.reference_snapshot(trained.withColumnRenamed("ts", "hour_ts"), version)
+
+    def correlated() -> DataFrame:
+        return spearman(long_pairs(between(began, settled), cfg.numeric_features), ["feature"], cfg.correlation_min_pairs).where(F.col("rho").isNotNull())
+
+    if joined is not None:
+        return profiled(), correlated()
+    tables = ("prediction_log", "actual_feed")
+    snap = ctx.kept(spark, data_dir, "champion_snapshot", key, tables, profiled, may_grow=True)
+    last = log.select(F.max("ts")).first()[0]
+    if last is None or last < settled:
+        return snap, correlated()
+    return snap, ctx.kept(spark, data_dir, "champion_correlations", key, tables, correlated, may_grow=True)
+
+
+def promote_version(spark: SparkSession, data_dir: str, store: ModelStore, new_version: str, previous: str | None, promoted_at: str, cfg: MonitorConfig = MONITOR, retrain: RetrainConfig = RETRAIN) -> DataFrame:
+    """Move the champion alias and renew what the champion is judged by. Returns one row per action taken.
+
+    Metric and alert history are left untouched. Bias streaks start anew, since they count only hours after the promotion
+    that the pointer names; `current_references` finds it in any application.
     """
     store.set_champion(TRAIN.model_name, new_version, previous)
-    if "hour_ts" not in train_rows.columns:
-        train_rows = train_rows.withColumnRenamed("ts", "hour_ts")
-    snap = profile.reference_snapshot(train_rows, new_version)
-    save_snapshot(spark, snap.drop("version"), folder + "/reference_snapshots", new_version)
-    joined = ctx.monitored_log(spark, data_dir, cfg)
-    after = joined.where(
-        (F.col("ts") > ntz_literal(promoted_at)) & (F.col("ts") <= F.timestamp_add("HOUR", F.lit(cfg.baseline_hours), ntz_literal(promoted_at)))
-    )
-    baseline = spearman(long_pairs(after, cfg.numeric_features), ["feature"], cfg.correlation_min_pairs).where(F.col("rho").isNotNull())
-    baseline.write.mode("ignore").parquet(f"{folder}/correlation_baselines/version={new_version}")
-    zones = joined.select("zone_id").distinct()
-    resets = zones.select("zone_id", F.lit(0).alias("streak"), ntz_literal(promoted_at).alias("reset_at"), F.lit(new_version).alias("version"))
-    resets.write.mode("append").parquet(folder + "/bias_streak_resets")
+    snap, baseline = champion_references(spark, data_dir, new_version, datetime.fromisoformat(promoted_at), cfg, retrain)
+    state.point(spark, data_dir, "champion", f"{new_version}@{promoted_at}")
+    zones = ctx.monitored_log(spark, data_dir, cfg).select("zone_id").distinct().count()
     actions = [
         ("champion_alias_moved", new_version, json.dumps({"previous": previous})),
         ("snapshot_saved", new_version, json.dumps({"rows": snap.count()})),
         ("correlation_baseline_renewed", new_version, json.dumps({"features": baseline.count()})),
-        ("bias_streaks_reset", new_version, json.dumps({"zones": resets.count()})),
+        ("bias_streaks_reset", new_version, json.dumps({"zones": zones})),
     ]
     return spark.createDataFrame(actions, "action string, version string, detail string")
 
 
+def current_references(spark: SparkSession, data_dir: str, cfg: MonitorConfig = MONITOR, retrain: RetrainConfig = RETRAIN) -> tuple[str, datetime, DataFrame, DataFrame] | None:
+    """Version, promotion time, profile and correlations of the champion promoted last; None before any promotion."""
+    pointer = state.current(spark, data_dir, "champion")
+    if pointer is None:
+        return None
+    version, began = pointer.split("@")
+    return version, datetime.fromisoformat(began), *champion_references(spark, data_dir, version, datetime.fromisoformat(began), cfg, retrain)
+
+
 def promote_and_rebaseline(spark: SparkSession, data_dir: str, promoted_at: str = "2024-08-27 13:00:00", cfg: RetrainConfig = RETRAIN) -> DataFrame:
     """Promote the training-split forecaster as a new version at `promoted_at` and renew its baselines."""
     folder = new_folder(spark, "promotion")
@@ -200,9 +215,7 @@ def promote_and_rebaseline(spark: SparkSession, data_dir: str, promoted_at: str
     previous = champion_at(spark, data_dir, promoted_at)
     version = store.next_version(TRAIN.model_name, taken=registered_versions(spark, data_dir))
     store.register(fitted.model, TRAIN.model_name, version, report)
-    split = retraining.retrain_split(ctx.monitored_log(spark, data_dir, MONITOR), promoted_at, MODEL_INPUTS, cfg)
-    train_rows = split.rows.where(F.col("split") == "train")
-    return promote_and_rebaseline_rows(spark, data_dir, store, version, previous, train_rows, promoted_at, folder)
+    return promote_version(spark, data_dir, store, version, previous, promoted_at, retrain=cfg)
 
 
 def rescore_after(spark: SparkSession, data_dir: str, as_of: str = "2024-08-27 13:00:00", new_version: str = "3") -> DataFrame:
@@ -280,7 +293,7 @@ def monitor_with_retraining(spark: SparkSession, data_dir: str, cfg: MonitorConf
             break
         as_of = nxt.strftime("%Y-%m-%d %H:%M:%S")
         hour = ntz_literal(as_of)
-        event, train_rows = run_retrain_cycle(spark, data_dir, as_of, store, champion, rcfg, joined=joined)
+        event = run_retrain_cycle(spark, data_dir, as_of, store, champion, rcfg, joined=joined)
         events.append(event)
         instant = spark.range(1).select(utc_literal(as_of)).first()[0]
         attempts.append(instant)
@@ -295,9 +308,7 @@ def monitor_with_retraining(spark: SparkSession, data_dir: str, cfg: MonitorConf
         later = joined.where(F.col("ts") > hour)
         rescored = predict(model, later.drop("predicted_demand")).withColumn("model_version", F.lit(champion))
         joined = materialize(joined.where(F.col("ts") <= hour).unionByName(rescored.select(*joined.columns)))
-        snap = profile.reference_snapshot(train_rows.withColumnRenamed("ts", "hour_ts"), champion)
-        after = joined.where((F.col("ts") > hour) & (F.col("ts") <= F.timestamp_add("HOUR", F.lit(cfg.baseline_hours), hour)))
-        baseline = spearman(long_pairs(after, cfg.numeric_features), ["feature"], cfg.correlation_min_pairs).where(F.col("rho").isNotNull())
+        snap, baseline = champion_references(spark, data_dir, champion, nxt, cfg, rcfg, joined)
         current = alerts_with_reference(spark, joined, snap, baseline, cfg, streaks_after=nxt)
         seg_start = nxt
     tail = current if seg_start is None else current.where(F.col("as_of") > ntz_literal(seg_start))
