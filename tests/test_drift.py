@@ -108,11 +108,12 @@ def test_spearman_ranks_ties_by_average(spark):
         for i in range(400):
             x = float(random.randint(0, 6))
             rows.append((f, i, x, x * 0.5 + random.random() if f == "a" else float(random.randint(0, 3))))
+    rows += [("common", i, 0.0 if i % 10 else random.random(), 0.0 if i % 9 else random.random()) for i in range(400)]
     rows += [("const", i, 1.0, float(i)) for i in range(50)]
     rows += [("few", i, float(i), float(i)) for i in range(5)]
     df = spark.createDataFrame(rows, "feature string, h long, x double, y double")
     got = {r["feature"]: (r["n_pairs"], r["rho"]) for r in correlation.spearman(df, ["feature"]).collect()}
-    for f in ("a", "b"):
+    for f in ("a", "b", "common"):
         xs = [r[2] for r in rows if r[0] == f]
         ys = [r[3] for r in rows if r[0] == f]
         assert got[f][1] == pytest.approx(_brute_spearman(xs, ys), abs=1e-9)

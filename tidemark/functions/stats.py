@@ -35,11 +35,6 @@ def inner_edge_bin(edges: Column, value: Column) -> Column:
     return F.size(F.filter(inner, lambda e: e <= value)).cast("int")
 
 
-def safe_pearson(x: str, y: str) -> Column:
-    """Population Pearson correlation; NULL when either side is constant."""
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-
-
 def sample_variance(n: Column, total: Column, total_sq: Column) -> Column:
     """Sample variance from a count, a sum and a sum of squares of centred values."""
     return F.when(n >= 2, (total_sq - total * total / n) / (n - 1))

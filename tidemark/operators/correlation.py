@@ -19,7 +19,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.stats import safe_pearson
 from tidemark.functions.time import hour_at, hour_index
 from tidemark.workspace import materialize
 
@@ -32,8 +31,12 @@ def long_pairs(joined: DataFrame, features: tuple[str, ...], y: str = "predicted
 
 
 def average_ranks(df: DataFrame, groups: list[str], value: str, out: str, buckets: int = 64) -> DataFrame:
-    """Add the average rank (ties share the mean of their positions) of `value` within `groups`."""
-    d = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
+    """Add the average rank (ties share the mean of their positions) of `value` within `groups`; `n` counts each row.
+
+    Values that make up more than one in `buckets` rows of a group are at most that many, so their ranks are sent to all
+    tasks. Only the others are joined by a shuffle, and no task gets all rows of a common value.
+    """
+    d = df.groupBy(*groups, value).agg(F.sum("n").alias("_c"))
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = d.groupBy(*groups).agg(F.percentile_approx(value, fractions, 10_000).alias("_bounds"))
     # One row per group (feature): bounded by the feature list.
@@ -43,19 +46,36 @@ def average_ranks(df: DataFrame, groups: list[str], value: str, out: str, bucket
         *groups,
         "_b",
         F.coalesce(F.sum("_bc").over(Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_bc").over(Window.partitionBy(*groups)).alias("_all"),
     )
     d = d.join(F.broadcast(offsets), groups + ["_b"])
     within = F.coalesce(F.sum("_c").over(Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranks = d.select(*groups, value, (F.col("_off") + within + (F.col("_c") + 1) / 2.0).alias(out))
-    return df.join(ranks, groups + [value])
+    rank = F.col("_off") + within + (F.col("_c") + 1) / 2.0
+    ranks = materialize(d.select(*groups, value, rank.alias(out), (F.col("_c") * buckets > F.col("_all")).alias("_common")))
+    common, rare = (ranks.where(F.col("_common") == c).drop("_common") for c in (True, False))
+    ranked = df.join(F.broadcast(common), groups + [value], "left")
+    return ranked.where(F.col(out).isNotNull()).unionByName(ranked.where(F.col(out).isNull()).drop(out).join(rare, groups + [value]))
+
+
+def _rho(n: F.Column, xy: F.Column, xx: F.Column, yy: F.Column) -> F.Column:
+    """Correlation of average ranks from their sums of products; NULL where a side is constant."""
+    even = n * (n + 1.0) * (n + 1.0) / 4
+    spread = lambda squares: F.when(squares - even > 1e-12 * even, squares - even)
+    return (xy - even) / F.sqrt(spread(xx)) / F.sqrt(spread(yy))
 
 
 def spearman(pairs: DataFrame, groups: list[str], min_pairs: int = 10) -> DataFrame:
     """(groups, n_pairs, rho); rho NULL under `min_pairs` pairs or for a constant side."""
-    ranked = average_ranks(pairs, groups, "x", "rx")
-    ranked = average_ranks(ranked, groups, "y", "ry")
-    agg = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("n_pairs"), safe_pearson("rx", "ry").alias("rho"))
-    return agg.select(*groups, "n_pairs", F.when(F.col("n_pairs") >= min_pairs, F.col("rho")).alias("rho"))
+    counted = pairs.groupBy(*groups, "x", "y").agg(F.count(F.lit(1)).alias("n"))
+    by_x = average_ranks(counted, groups, "y", "ry").groupBy(*groups, "x").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("ry")).alias("y"), F.sum(F.col("n") * F.col("ry") * F.col("ry")).alias("yy")
+    )
+    rx = F.col("rx")
+    sums = average_ranks(by_x, groups, "x", "rx").groupBy(*groups).agg(
+        F.sum("n").alias("n_pairs"), F.sum(rx * F.col("y")).alias("xy"), F.sum(F.col("n") * rx * rx).alias("xx"), F.sum("yy").alias("yy")
+    )
+    rho = _rho(*map(F.col, ("n_pairs", "xy", "xx", "yy")))
+    return sums.select(*groups, "n_pairs", F.when(F.col("n_pairs") >= min_pairs, rho).alias("rho"))
 
 
 def _window_ranks(rows: DataFrame, value: str, parts: int, ends: tuple[int, int], window: int, stride: int, block: int) -> DataFrame:
@@ -140,11 +160,8 @@ def sliding_spearman(
         F.sum("squares").alias("xx"),
         F.sum("y_squares").alias("yy"),
     )
-    n = F.col("n_pairs")
-    even = n * (n + 1.0) * (n + 1.0) / 4
-    spread = lambda c: F.when(F.col(c) - even > 1e-12 * even, F.col(c) - even)
-    rho = (F.col("xy") - even) / F.sqrt(spread("xx")) / F.sqrt(spread("yy"))
-    return sums.select("feature", "as_of_h", "n_pairs", F.when(n >= min_pairs, rho).alias("rho"))
+    rho = _rho(*map(F.col, ("n_pairs", "xy", "xx", "yy")))
+    return sums.select("feature", "as_of_h", "n_pairs", F.when(F.col("n_pairs") >= min_pairs, rho).alias("rho"))
 
 
 def correlation_stability(current: DataFrame, baseline: DataFrame, threshold: float, min_abs: float) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import floor_hour, month_key, ntz_literal
 from tidemark.sources.trips import keep_condition
+from tidemark.workspace import materialize
 
 
 class NoCleanTripsError(ValueError):
@@ -53,6 +54,24 @@ def month_hours(months: tuple[str, ...]) -> F.Column:
     return parts[0] if len(parts) == 1 else F.concat(*parts)
 
 
+def month_counts(trips: DataFrame, months: tuple[str, ...]) -> DataFrame:
+    """Hourly demand of the listed files within the listed months."""
+    return hourly_demand(trips, months).where(month_key(F.col("hour_ts")).isin(list(months)))
+
+
+def file_shares(trips: DataFrame) -> DataFrame:
+    """What each monthly file adds to the demand of each zone and hour."""
+    hour = floor_hour(F.col("pickup_datetime")).alias("hour_ts")
+    return clean_trips(trips).groupBy("file_month", F.col("pu_location_id").cast("bigint").alias("zone_id"), hour).agg(F.count(F.lit(1)).alias("trip_count"))
+
+
+def file_changes(shares: DataFrame) -> DataFrame:
+    """Per file and month of demand: trips added, zone-hours that no earlier file had, and those whose count it raised."""
+    earlier = F.row_number().over(Window.partitionBy("zone_id", "hour_ts").orderBy("file_month")) > 1
+    marked = shares.withColumn("earlier", earlier).groupBy("file_month", month_key(F.col("hour_ts")).alias("demand_month"))
+    return marked.agg(F.sum("trip_count").alias("n_trips"), F.count_if(~F.col("earlier")).alias("n_new"), F.count_if("earlier").alias("n_changed"))
+
+
 def dense_zone_grid(trips: DataFrame, months: tuple[str, ...]) -> DataFrame:
     """Zero-filled demand for every seen zone and every hour of the listed months.
 
@@ -61,7 +80,8 @@ def dense_zone_grid(trips: DataFrame, months: tuple[str, ...]) -> DataFrame:
     Each zone expands into its hours with `explode(sequence)`: the grid is
     generated where the zone row lives, without a cartesian join.
     """
-    counts = hourly_demand(trips, months).where(month_key(F.col("hour_ts")).isin(list(months)))
+    # Kept, since both the zones and the grid need them: the trips are read once.
+    counts = materialize(month_counts(trips, months))
     zones = counts.select("zone_id").distinct()
     grid = zones.select("zone_id", F.explode(month_hours(months)).alias("hour_ts"))
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.config import PRODUCTION_MONTHS, TRAINING_MONTHS, WEATHER_COLUMNS, DemandConfig
 from tidemark.operators import demand, features
 from tidemark.plans import context as ctx
+from tidemark.sources import demand_store
 from tidemark.sources import trips as trip_source
 from tidemark.sources import weather as weather_source
 from tidemark.sources import zones as zone_source
@@ -68,10 +69,16 @@ def approx_zone_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_demand(spark: SparkSession, data_dir: str, months: tuple[str, ...] = ALL_TRIP_MONTHS) -> DataFrame:
-    counts = demand.hourly_demand(ctx.raw(spark, data_dir, "trips"), months)
-    if counts.isEmpty():
+    trips = ctx.raw(spark, data_dir, "trips")
+    if demand.clean_trips(trips, months).isEmpty():
         raise demand.NoCleanTripsError("no trip survived cleaning")
-    return counts
+    return demand.hourly_demand(trips, months)
+
+
+def refresh_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored hourly demand up to date with the monthly trip files, and report what each file changed."""
+    demand_store.refresh(spark, data_dir)
+    return demand.file_changes(demand_store.read_shares(spark, data_dir))
 
 
 def dense_zone_grid(spark: SparkSession, data_dir: str, months: tuple[str, ...] = PRODUCTION_MONTHS) -> DataFrame:
@@ -79,7 +86,7 @@ def dense_zone_grid(spark: SparkSession, data_dir: str, months: tuple[str, ...]
 
 
 def drop_low_volume_zones(spark: SparkSession, data_dir: str, months: tuple[str, ...] = PRODUCTION_MONTHS, min_total: int = 1) -> DataFrame:
-    return demand.drop_low_volume_zones(dense_zone_grid(spark, data_dir, months), min_total)
+    return demand.drop_low_volume_zones(demand.month_counts(ctx.raw(spark, data_dir, "trips"), months), min_total)
 
 
 def build_training_features(spark: SparkSession, data_dir: str, cfg: DemandConfig = DemandConfig()) -> DataFrame:

@@ -542,9 +542,21 @@ AUDIT_LOGGED_INPUTS_SQL = _select(
     FROM pairs GROUP BY day, feature""",
 )
 
+REFRESH_HOURLY_DEMAND_SQL = """
+WITH shares AS (
+  SELECT file_month, pu_location_id AS zone_id, date_trunc('hour', pickup_datetime) AS hour_ts, count(*) AS n
+  FROM trips WHERE pickup_datetime IS NOT NULL AND pu_location_id IS NOT NULL AND trip_distance > 0 GROUP BY ALL),
+marked AS (
+  SELECT *, EXISTS (SELECT 1 FROM shares e WHERE e.zone_id = s.zone_id AND e.hour_ts = s.hour_ts AND e.file_month < s.file_month) AS earlier FROM shares s)
+SELECT file_month, strftime(hour_ts, '%Y-%m') AS demand_month, sum(n)::BIGINT AS n_trips,
+  count(*) FILTER (NOT earlier) AS n_new, count(*) FILTER (earlier) AS n_changed
+FROM marked GROUP BY ALL
+"""
+
 BY_QUERY = {
     "audit_logged_inputs": AUDIT_LOGGED_INPUTS_SQL,
     "hourly_demand": HOURLY_DEMAND_SQL,
+    "refresh_hourly_demand": REFRESH_HOURLY_DEMAND_SQL,
     "dense_zone_grid": DENSE_ZONE_GRID_SQL,
     "drop_low_volume_zones": DROP_LOW_VOLUME_ZONES_SQL,
     "trip_quality_report": TRIP_QUALITY_REPORT_SQL,

@@ -23,7 +23,8 @@ def _digest(value: object) -> str:
     return hashlib.sha256(repr(value).encode()).hexdigest()[:20]
 
 
-def _folder(spark: SparkSession, data_dir: str, name: str) -> str:
+def folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where `name` is kept for an input folder."""
     return f"{shared_root(spark)}/tidemark/state/{_digest(data_dir.rstrip('/'))}/{name}"
 
 
@@ -39,7 +40,7 @@ def kept(spark: SparkSession, data_dir: str, name: str, key: object, tables: tup
 
     With `may_grow`, new files beside those that an entry came from leave it valid, as for a baseline that is measured once.
     """
-    root = f"{_folder(spark, data_dir, name)}/{_digest(key)}"
+    root = f"{folder(spark, data_dir, name)}/{_digest(key)}"
     files = input_files(spark, data_dir, tables)
     try:
         entries = [r["entry"] for r in spark.read.parquet(f"{root}/entries").orderBy("written_at").collect()]
@@ -59,12 +60,12 @@ def kept(spark: SparkSession, data_dir: str, name: str, key: object, tables: tup
 def point(spark: SparkSession, data_dir: str, name: str, version: str) -> None:
     """Make `version` the current one of `name`. Pointers are appended, so moving one deletes nothing."""
     line = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("moved_at"))
-    line.write.mode("append").parquet(f"{_folder(spark, data_dir, name)}/pointer")
+    line.write.mode("append").parquet(f"{folder(spark, data_dir, name)}/pointer")
 
 
 def current(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """The version that `name` points at, or None before the first."""
     try:
-        return spark.read.parquet(f"{_folder(spark, data_dir, name)}/pointer").select(F.max_by("version", "moved_at")).first()[0]
+        return spark.read.parquet(f"{folder(spark, data_dir, name)}/pointer").select(F.max_by("version", "moved_at")).first()[0]
     except AnalysisException:
         return None
