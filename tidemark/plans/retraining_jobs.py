@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tidemark.config import MODEL_INPUTS, MonitorConfig, RetrainConfig, TrainCon
 from tidemark.functions.time import ntz_literal, utc_literal
 from tidemark.operators import alerts, drift, performance, profile, retraining, saved_models
 from tidemark.operators.correlation import correlation_stability, long_pairs, sliding_spearman, spearman
-from tidemark.operators.model import fit_forecaster, predict
+from tidemark.operators.model import FittedForecaster, fit_forecaster, predict
 from tidemark.plans import context as ctx
 from tidemark.plans import monitoring_jobs as mon
 from tidemark.plans import serving_jobs as serving
@@ -24,6 +26,9 @@ RETRAIN = RetrainConfig()
 MONITOR = MonitorConfig()
 TRAIN = TrainConfig()
 
+#: Attempts of a backtest that are trained at the same time.
+SIDE_BY_SIDE = 8
+
 EVENT_SCHEMA = (
     "as_of timestamp_ntz, attempted boolean, outcome string, promoted boolean, champion_rmse double, "
     "challenger_rmse double, improvement_pct double, new_version string"
@@ -70,45 +75,41 @@ def champion_at(spark: SparkSession, data_dir: str, instant: str, model_name: st
     return row["version"] if row else None
 
 
-def run_retrain_cycle(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: str,
-    store: ModelStore,
-    champion_version: str | None,
-    cfg: RetrainConfig = RETRAIN,
-    train_cfg: TrainConfig = TRAIN,
-    joined: DataFrame | None = None,
-) -> dict:
-    """One attempt: split, fit a challenger with early stopping on the holdout, compare it with the champion in service, register.
+def try_challenger(
+    spark: SparkSession, data_dir: str, as_of: str, store: ModelStore, champion: str | None, cfg: RetrainConfig = RETRAIN, train_cfg: TrainConfig = TRAIN, joined: DataFrame | None = None
+) -> tuple[dict, FittedForecaster | None]:
+    """Fit a challenger with early stopping on the holdout, and compare it with the champion in service.
 
-    Returns the event as a dict.
+    Returns the event, without a version yet, and the challenger; None where the data doesn't suffice.
     """
     joined = joined if joined is not None else ctx.monitored_log(spark, data_dir, MONITOR)
     event = {"as_of": as_of, "attempted": True, "promoted": False, "champion_rmse": None, "challenger_rmse": None, "improvement_pct": None, "new_version": None}
     try:
         split = retraining.retrain_split(joined, as_of, MODEL_INPUTS, cfg)
     except retraining.RetrainDataError:
-        event["outcome"] = "data_error"
-        return event
-    train = split.rows.where(F.col("split") == "train")
-    holdout = split.rows.where(F.col("split") == "holdout")
+        return event | {"outcome": "data_error"}, None
+    train, holdout = (split.rows.where(F.col("split") == part) for part in ("train", "holdout"))
     challenger = fit_forecaster(train, holdout, train_cfg)
     cols = ["zone_id", "trip_count", *[c for c in MODEL_INPUTS if c != "zone_id"]]
-    both = serving.version_forecasts(spark, data_dir, holdout.select(*cols), champion_version or "1", store, "champion_pred")
-    both = predict(challenger.model, both, "challenger_pred")
-    gate = retraining.promotion_gate(both, "champion_pred", "challenger_pred", cfg.min_improvement).first()
-    version = store.next_version(train_cfg.model_name, taken=registered_versions(spark, data_dir))
-    store.register(challenger.model, train_cfg.model_name, version, {"holdout_rmse": gate["challenger_rmse"], "best_iteration": challenger.best_iteration, "features": list(MODEL_INPUTS)})
+    both = serving.version_forecasts(spark, data_dir, holdout.select(*cols), champion or "1", store, "champion_pred")
+    gate = retraining.promotion_gate(predict(challenger.model, both, "challenger_pred"), "champion_pred", "challenger_pred", cfg.min_improvement).first()
     event.update(
         champion_rmse=gate["champion_rmse"],
         challenger_rmse=gate["challenger_rmse"],
         improvement_pct=gate["improvement"],
-        new_version=version,
         promoted=bool(gate["promote"]),
         outcome="promoted" if gate["promote"] else "challenger_did_not_beat_champion",
     )
-    return event
+    return event, challenger
+
+
+def register_challenger(spark: SparkSession, data_dir: str, event: dict, challenger: FittedForecaster | None, store: ModelStore, train_cfg: TrainConfig = TRAIN) -> dict:
+    """Save the challenger as a new version, whatever the outcome, and name it in the event."""
+    if challenger is None:
+        return event
+    version = store.next_version(train_cfg.model_name, taken=registered_versions(spark, data_dir))
+    store.register(challenger.model, train_cfg.model_name, version, {"holdout_rmse": event["challenger_rmse"], "best_iteration": challenger.best_iteration, "features": list(MODEL_INPUTS)})
+    return event | {"new_version": version}
 
 
 def event_frame(spark: SparkSession, events: list[dict]) -> DataFrame:
@@ -133,7 +134,7 @@ def retrain_cycle(spark: SparkSession, data_dir: str, as_of: str = RETRAIN.as_of
         folder = new_folder(spark, "retrain_cycle")
         store = ModelStore(spark, folder + "/models")
         champion = champion_at(spark, data_dir, as_of)
-        event = run_retrain_cycle(spark, data_dir, as_of, store, champion, cfg)
+        event = register_challenger(spark, data_dir, *try_challenger(spark, data_dir, as_of, store, champion, cfg), store)
         events = event_frame(spark, [event])
         events.write.mode("append").json(folder + "/retrain_events")
         if event["promoted"]:
@@ -267,8 +268,10 @@ def monitor_with_retraining(spark: SparkSession, data_dir: str, cfg: MonitorConf
     """Backtest the alerts with cooldown-gated retrain attempts and baseline swaps.
 
     Every hour's alert comes from one plan per champion tenure. The loop runs
-    on the driver over attempts only: at the first eligible fired hour a
-    challenger is trained on the 30 days before it; on promotion, later
+    on the driver over attempts only: at each eligible fired hour a challenger
+    is trained on the 30 days before it. Rejected attempts don't affect each
+    other, so several are trained side by side, and those after a promotion
+    are thrown away. On promotion, later
     forecasts are rescored by the new champion, its training rows become the
     reference, the correlation baseline is re-measured over the hours after
     the promotion, and the alerts after it are recomputed.
@@ -288,18 +291,27 @@ def monitor_with_retraining(spark: SparkSession, data_dir: str, cfg: MonitorConf
         prom = spark.createDataFrame([(t,) for t in promotions], "promoted_at timestamp")
         att = spark.createDataFrame([(t,) for t in attempts], "attempted_at timestamp")
         pool = current if search_after is None else current.where(F.col("as_of") > ntz_literal(search_after))
-        nxt = retraining.cooldown_reasons(pool, prom, att, rcfg).where("eligible").select(F.min("as_of")).first()[0]
-        if nxt is None:
+        eligible = retraining.cooldown_reasons(pool, prom, att, rcfg).where("eligible").orderBy("as_of").select("as_of")
+        hours: list[datetime] = []
+        for (at,) in eligible.collect():
+            if len(hours) < SIDE_BY_SIDE and (not hours or at - hours[-1] >= timedelta(days=rcfg.attempt_cooldown_days)):
+                hours.append(at)
+        if not hours:
             break
-        as_of = nxt.strftime("%Y-%m-%d %H:%M:%S")
-        hour = ntz_literal(as_of)
-        event = run_retrain_cycle(spark, data_dir, as_of, store, champion, rcfg, joined=joined)
-        events.append(event)
-        instant = spark.range(1).select(utc_literal(as_of)).first()[0]
-        attempts.append(instant)
-        search_after = nxt
+        attempt = lambda at: try_challenger(spark, data_dir, str(at), store, champion, rcfg, joined=joined)
+        with ThreadPoolExecutor(SIDE_BY_SIDE) as side_by_side:
+            tried = list(side_by_side.map(inheritable_thread_target(attempt), hours))
+        for nxt, made in zip(hours, tried):
+            event = register_challenger(spark, data_dir, *made, store)
+            events.append(event)
+            instant = spark.range(1).select(utc_literal(str(nxt))).first()[0]
+            attempts.append(instant)
+            search_after = nxt
+            if event["promoted"]:
+                break
         if not event["promoted"]:
             continue
+        hour = ntz_literal(nxt)
         upto = current.where(F.col("as_of") <= hour) if seg_start is None else current.where((F.col("as_of") > ntz_literal(seg_start)) & (F.col("as_of") <= hour))
         segments.append(upto.withColumn("champion_version", F.lit(champion)))
         champion = event["new_version"]
