@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from tidemark.operators import reports
-from tidemark.sources import actuals, sinks
+from tidemark.sources import actuals, sinks, versioned
 
 
 def _feed(spark):
@@ -81,3 +81,26 @@ def test_consecutive_line_numbers(spark):
     numbered = sinks.consecutive_line_numbers(df, [F.col("k")]).orderBy("line_no").collect()
     assert [r["line_no"] for r in numbered] == list(range(1, 1001))
     assert [r["k"] for r in numbered] == sorted(r["k"] for r in numbered)
+
+
+def test_compaction_leaves_one_version_and_disturbs_no_reader(spark):
+    path = tempfile.mkdtemp(prefix="compact-") + "/m"
+    schema = "as_of timestamp_ntz, metric string, label string, value double"
+    for day in range(1, 6):
+        sinks.upsert_metrics(spark, spark.createDataFrame([(datetime(2024, 9, day), "psi", "a", float(day))], schema), path)
+    before = sinks.read_metrics(spark, path)
+    versioned.compact(spark, path, "as_of_date")
+    after = sinks.read_metrics(spark, path)
+    assert len({f.split("v=")[1].split("/")[0] for f in after.inputFiles() if "v=" in f}) == 1
+    assert _rows(before) == _rows(after) and after.count() == 5
+
+
+def test_an_hour_evaluated_again_keeps_one_alert_line(spark):
+    path = tempfile.mkdtemp(prefix="alerts-") + "/a"
+    hours = [datetime(2024, 9, 1, h) for h in range(3)]
+    frame = lambda rows: spark.createDataFrame(rows, "as_of timestamp_ntz, drift_breached boolean")
+    every = frame([(h, False) for h in hours])
+    sinks.upsert_alerts(spark, every, path, every.select("as_of"))
+    # The second hour changes, and the third has no data any more.
+    sinks.upsert_alerts(spark, frame([(hours[1], True)]), path, frame([(h, None) for h in hours[1:]]).select("as_of"))
+    assert _rows(sinks.current_alerts(spark, path)) == [(hours[0], False), (hours[1], True)]
