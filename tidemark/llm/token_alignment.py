@@ -35,7 +35,7 @@ from tidemark.workspace import new_folder
 
 UNIT_END = re.compile(r"(?<=\S) ")
 GOES_ON = re.compile(r"\S ")
-MOST_UNITS = 120_000
+MOST_UNITS = 160_000
 LONGEST_KEPT = 200
 SLICE_CHARS = 1 << 21
 #: Above so many different id pairs, their counts are joined by a shuffle and not sent to every executor.
