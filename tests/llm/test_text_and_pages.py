@@ -169,6 +169,40 @@ def test_wrappers_named_after_other_parts_keep_the_article(page):
     assert main_text.main_text(page.replace("<h1>", "<h1>Title").format(STORY)) == title + story
 
 
+def told(name: str, times: int = 2) -> str:
+    return "".join(f"<p>{name} {i} tells a story, slowly, with some commas and enough words to count.</p>" for i in range(times))
+
+
+#: Reader comments made up for the tests, longer than the story they follow.
+REMARKS = "".join(f"<div class=item><span>Jo</span><time>1 May</time>{told('Remark', 2)}<a href=#>Reply</a></div>" for _ in range(9))
+
+
+@pytest.mark.parametrize("around", ["article", "div"])
+@pytest.mark.parametrize("name", ["related-work", "social-science", "search-results"])
+def test_sections_named_like_other_parts_stay_if_they_are_prose(around, name):
+    page = f"<{around}><h1>Title</h1>{told('First')}<section class={name}><h2>Heading</h2>{{}}</section>{told('Last')}</{around}>"
+    found = main_text.main_text(page.format(told("Middle")))
+    assert all(x in found for x in ("Title", "First 1", "Heading", "Middle 1", "Last 1"))
+    assert "Share" not in main_text.main_text(page.format("<a href=x>Share this</a>"))
+
+
+@pytest.mark.parametrize(
+    ("page", "kept"),
+    [
+        (f"<article><h1>One</h1>{told('First', 4)}</article><div class=ad>{told('Advert', 1)}</div><article>{told('Last')}</article>", "First Last"),
+        (f"<h1>One</h1><div class=a><div>{told('First', 3)}</div></div><div class=b><div>{told('Last', 3)}</div></div>", "First Last"),
+        (f"<h1>One</h1><div class=story>{told('First', 1)}</div><div class=thread>{REMARKS}</div>", "First"),
+        (f"<div><h1>One</h1>{told('First', 1)}</div><div><h3>9 comments</h3>{told('Remark', 9)}</div>", "First"),
+        (f"<div class=cookie-notice>{told('Notice', 5)}</div><article><h1>One</h1>{told('First', 1)}</article>", "First"),
+        (f"<div class=ad>{told('Advert', 1)[3:-4]}</div><article><h1>One</h1><p>First, and short.</p></article>", "First"),
+    ],
+)
+def test_whole_articles_are_kept_and_remarks_are_not(page, kept):
+    found = main_text.main_text(f"<body><nav><a href=x>Menu</a></nav>{page}<footer>Imprint</footer></body>")
+    assert [x for x in ("First", "Last", "Advert", "Remark", "Notice", "Menu", "Imprint") if x in found] == kept.split()
+    assert found.startswith("One")
+
+
 def test_deep_and_long_pages_are_read_whole():
     assert main_text.main_text("<div>" * 5000 + "x" * 30) == "x" * 30
     assert len(main_text.main_text("<article>" + "<p>word</p>" * 20_000)) == 5 * 20_000 - 1
