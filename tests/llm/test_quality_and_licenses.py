@@ -23,6 +23,13 @@ def test_measures_equal_plain_counts(documents, frame):
             assert counts == quality_counts(text), text and text[:80]
 
 
+def test_repeated_windows_compare_whole_hashes(spark):
+    count = lambda *hashes: spark.range(1).select(quality_rules._repeated_words(F.array(*[F.lit(h).cast("long") for h in hashes]))).first()[0]
+    assert count(1, 2, 1 + (1 << 62), 3) == 0
+    assert count(1, 2, 1 + (1 << 62), 3, 1) == 6
+    assert count(7, 7, 7) == 5
+
+
 def test_rules_bound_both_sides_and_leave_open_ends(frame):
     df = quality_rules.measure_text(frame([(1, "one two three"), (2, "one"), (3, None)]))
     rules = (quality_rules.Rule("n_words", at_least=1, at_most=2),)

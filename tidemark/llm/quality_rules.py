@@ -63,18 +63,14 @@ def _each_window(words: Column) -> Column:
 def _repeated_words(hashes: Column) -> Column:
     """How many words lie in windows that occur at least twice, given the hash of each window.
 
-    A sort brings equal windows together. Each sort key holds the position of its window in the low bits and as much
-    of the hash as fits above (43 bits or more for texts under two million words). Every start of a repeated window
-    then adds the words that the start before it has not covered: three at most.
+    A sort by hash and position brings equal windows together. Every start of a repeated window then adds the words that
+    the start before it has not covered: three at most.
     """
-    bits = F.greatest(F.lit(1), F.ceil(F.log2(F.size(hashes) + F.lit(1)))).cast("int")
-    above = lambda key: F.call_function("shiftright", key, bits)
-    position = lambda key: key - F.call_function("shiftleft", above(key), bits)
-    keys = F.sort_array(F.transform(hashes, lambda h, i: F.call_function("shiftleft", h, bits) + i))
+    keys = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
     pairs = lambda keys: F.zip_with(
         F.slice(keys, 1, F.size(keys) - 1),
         F.slice(keys, 2, F.size(keys) - 1),
-        lambda a, b: F.when(above(a) == above(b), F.array(position(a), position(b))),
+        lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["at"], b["at"])),
     )
     starts = lambda keys: F.sort_array(F.array_distinct(F.flatten(F.filter(pairs(keys), lambda x: x.isNotNull()))))
     gained = lambda p: F.zip_with(p, F.slice(p, 2, F.size(p)), lambda a, b: F.least(F.lit(3), F.coalesce(b - a, F.lit(3))))
