@@ -121,3 +121,18 @@ def test_scattered_words_of_an_item_are_near_but_no_match(spark, frame):
     found = {r["doc_id"]: r["found"] for r in decontaminate.mark_contaminated(df, items).collect()}
     assert found[1]["near_items"] == [1] and found[1]["items"] == [] and not found[1]["contaminated"]
     assert found[2]["near_items"] == []
+
+
+def near_items(df, items):
+    return {r["doc_id"]: sorted(r["found"]["near_items"]) for r in decontaminate.mark_contaminated(df, items).collect()}
+
+
+def test_near_matches_of_short_items_do_not_depend_on_other_documents(spark, frame):
+    rows = [(1, "alpha beta gamma delta epsilon zeta"), (2, "red green blue"), (3, "echo echo echo"), (4, None), (5, "!")]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    alone = [(1, "blue x green y red"), (2, "blue x green y rot"), (3, "beta epsilon x delta gamma"), (4, "echo"), (5, "blue" + " x" * 7 + " green red")]
+    others = [(10 + i, " ".join(["alpha beta zeta red"] * i)) for i in range(1, 9)]
+    expected = {1: [2], 2: [], 3: [1], 4: [], 5: []}
+    assert near_items(frame(alone), items) == expected
+    assert {k: v for k, v in near_items(frame([*others, *alone]).coalesce(1), items).items() if k < 10} == expected
+    assert near_items(frame(alone[:1]), items) == {1: [2]}

@@ -3,8 +3,12 @@
 Each task indexes the documents it reads, a shard at a time: for every word that the benchmark uses, the sorted list of
 places where the shard has it. A benchmark phrase is then looked up from its rarest word: that word's places, shifted
 back by its offset in the phrase, are the candidate starts, and each further word, next rarest first, keeps the starts
-that its own shifted list holds too. What is left after the last word are exact matches. For proximity matches the
-lists of an item's rarest words are compared with a tolerance instead.
+that its own shifted list holds too. What is left after the last word are exact matches.
+
+Proximity matches use an item's rarest words, those that the fewest benchmark items have: five, or all if it has fewer.
+Four fifths of them, rounded up, must stand near each other in a document. Near is at most 30 words away, and for short
+items at most twice their length. Items of one repeated word only match exactly. Which words are rare is a matter of the
+benchmark alone, so a document's matches never depend on the documents around it.
 
 No text and no posting is shuffled. The benchmark goes to all tasks in blocks of bounded size; each further block is
 one more pass over the documents. Words are runs of digits, letters a-z and characters beyond ASCII, after A-Z became
@@ -14,8 +18,10 @@ a-z. Null texts have no words and match nothing, items without words match nothi
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -26,7 +32,7 @@ WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 WINDOW_WORDS = 13
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 8 << 20
-NEAR_TERMS, NEAR_WORDS = 5, 30
+NEAR_TERMS, NEAR_SHARE, NEAR_WORDS = 5, 0.8, 30
 
 
 def words(text: str | None) -> list[bytes]:
@@ -41,16 +47,15 @@ class Phrases:
     by_length: dict[int, np.ndarray]
     owners: dict[int, list[list[int]]]
     items: list
-    item_terms: list[np.ndarray]
+    rare_terms: list[np.ndarray]
+    reach: list[int]
 
     @classmethod
-    def of(cls, items: list[tuple[object, list[bytes]]], window: int) -> Phrases:
+    def of(cls, items: list[tuple[object, list[bytes], list[bytes]]], window: int) -> Phrases:
         terms: dict[bytes, int] = {}
         found: dict[int, dict[tuple[int, ...], list[int]]] = {}
-        numbered = []
-        for k, (_, ws) in enumerate(items):
+        for k, (_, ws, _) in enumerate(items):
             ids = [terms.setdefault(w, len(terms) + 1) for w in ws]
-            numbered.append(np.unique(np.array(ids, np.int64)))
             n = min(window, len(ids))
             for i in range(len(ids) - n + 1 if n else 0):
                 owners = found.setdefault(n, {}).setdefault(tuple(ids[i : i + n]), [])
@@ -60,8 +65,9 @@ class Phrases:
             terms,
             {n: np.array(list(x), np.int64) for n, x in found.items()},
             {n: list(x.values()) for n, x in found.items()},
-            [i for i, _ in items],
-            numbered,
+            [i for i, _, _ in items],
+            [np.array([terms[w] for w in rare], np.int64) for _, _, rare in items],
+            [min(NEAR_WORDS, 2 * len(ws)) for _, ws, _ in items],
         )
 
 
@@ -78,8 +84,19 @@ class Shard:
         self.places = known[np.argsort(self.term_at[known], kind="stable")]
         self.count = np.bincount(self.term_at[known], minlength=len(phrases.terms) + 2)
         self.first = np.cumsum(self.count) - self.count
+        self.entries = self._entry(self.term_at[self.places], self.places)
         self.phrases = phrases
 
+    @staticmethod
+    def _entry(term: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """A posting as one number; in this order the lists of all terms follow each other."""
+        return (term.astype(np.int64) << 32) | place
+
+    def listed(self, term: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Whether each term's list holds the place."""
+        wanted = self._entry(term, place)
+        return self.entries[np.minimum(np.searchsorted(self.entries, wanted), len(self.entries) - 1)] == wanted
+
     def postings(self, term: int) -> np.ndarray:
         return self.places[self.first[term] : self.first[term] + self.count[term]]
 
@@ -95,25 +112,30 @@ class Shard:
         inside = (start >= 0) & (start + n <= len(self.term_at))
         which, start = which[inside], start[inside]
         for k in range(1, n):
-            offset = order[which, k]
-            kept = self.term_at[start + offset] == phrases[which, offset]
-            which, start = which[kept], start[kept]
+            if len(which):
+                offset = order[which, k]
+                kept = self.listed(phrases[which, offset], start + offset)
+                which, start = which[kept], start[kept]
         return which, start
 
-    def near(self, terms: np.ndarray) -> np.ndarray:
-        """Documents where all of an item's rarest words stand close to the rarest one."""
-        terms = terms[np.argsort(self.count[terms], kind="stable")][:NEAR_TERMS]
-        if len(terms) < NEAR_TERMS or not self.count[terms[0]]:
+    def near(self, terms: np.ndarray, reach: int) -> np.ndarray:
+        """Documents where the asked share of an item's rare terms stands close to one of them."""
+        least = ceil(NEAR_SHARE * len(terms))
+        if len(terms) < 2 or np.count_nonzero(self.count[terms]) < least:
             return np.empty(0, np.int64)
-        at = self.postings(terms[0])
-        doc = np.searchsorted(self.ends, at, "right")
-        low = np.maximum(at - NEAR_WORDS, self.ends[doc] - self.lengths[doc] - 1)
-        high = np.minimum(at + NEAR_WORDS, self.ends[doc] - 1)
-        for term in terms[1:]:
-            own = self.postings(term)
-            kept = np.searchsorted(own, low) < np.searchsorted(own, high, "right")
-            low, high, doc = low[kept], high[kept], doc[kept]
-        return np.unique(doc)
+        terms = terms[np.argsort(self.count[terms], kind="stable")]
+        found = []
+        for anchor in terms[: len(terms) - least + 1]:
+            at = self.postings(anchor)
+            doc = np.searchsorted(self.ends, at, "right")
+            low = np.maximum(at - reach, self.ends[doc] - self.lengths[doc] - 1)
+            high = np.minimum(at + reach, self.ends[doc] - 1)
+            close = np.zeros(len(at), np.int64)
+            for term in terms:
+                own = self.postings(term)
+                close += np.searchsorted(own, low) < np.searchsorted(own, high, "right")
+            found.append(doc[close >= least])
+        return np.unique(np.concatenate(found))
 
 
 def search(texts: list[str | None], phrases: Phrases) -> pd.DataFrame:
@@ -128,8 +150,8 @@ def search(texts: list[str | None], phrases: Phrases) -> pd.DataFrame:
         for w, d, i in zip(which.tolist(), doc.tolist(), inner.tolist()):
             spans[d].add((i, i + n))
             items[d].update(phrases.owners[n][w])
-    for k, terms in enumerate(phrases.item_terms):
-        for d in shard.near(terms).tolist():
+    for k, (terms, reach) in enumerate(zip(phrases.rare_terms, phrases.reach)):
+        for d in shard.near(terms, reach).tolist():
             if k not in items[d]:
                 near[d].add(k)
     named = lambda found: [[phrases.items[k] for k in sorted(x)] for x in found]
@@ -161,11 +183,22 @@ def _shards(texts: pd.Series) -> Iterator[list[str | None]]:
         yield shard
 
 
-def _blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[object, list[bytes]]]]:
+def _with_rare_words(items: DataFrame, item_id: str, text: str) -> DataFrame:
+    """(i, t, rare): different items with those of their words that the fewest items have, ties by the word."""
+    each = items.select(F.struct(F.col(item_id).alias("i"), F.col(text).alias("t")).alias("item")).distinct()
+    lower = F.translate("item.t", string.ascii_uppercase, string.ascii_lowercase)
+    found = F.regexp_extract_all(lower, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
+    words = each.select("item", F.explode_outer(F.array_distinct(found)).alias("word"))
+    count = words.groupBy("word").agg(F.count("*").alias("n"))
+    ranked = F.sort_array(F.collect_list(F.when(F.col("word").isNotNull(), F.struct("n", "word"))))
+    return words.join(count, "word", "left").groupBy("item").agg(F.slice(ranked, 1, NEAR_TERMS)["word"].alias("rare")).select("item.*", "rare")
+
+
+def _blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[object, list[bytes], list[bytes]]]]:
     """The benchmark in blocks that fit every task, fetched one partition at a time."""
     block, held = [], 0
-    for row in items.select(F.col(item_id).alias("i"), F.col(text).alias("t")).distinct().toLocalIterator():
-        block.append((row["i"], words(row["t"])))
+    for row in _with_rare_words(items, item_id, text).toLocalIterator():
+        block.append((row["i"], words(row["t"]), [w.encode() for w in row["rare"]]))
         held += len(row["t"] or "")
         if held >= BLOCK_BYTES:
             yield block
