@@ -120,9 +120,18 @@ def test_short_keys_are_candidates_and_plain_words_only_as_values():
     assert secret_scan.candidates(text)[1][0] == text.rindex("sunshine")
 
 
-def test_too_few_findings_train_nothing_and_redaction_joins_overlaps(frame):
+def test_small_and_empty_tables_train_a_network_too(frame):
+    rng = random.Random(4)
+    # Keys made up for the test.
+    keys = ["".join(rng.choices("ABCDEFGHabcdefgh0123456789", k=32)) for _ in range(50)]
+    for rows in ([], [(1, None), (2, "clean")], [(1, 'my token = "0123456789abcdef0123"'), (2, "a well-known day, 2024-11-12")]):
+        net = secret_scan.train(frame(rows))
+        assert np.mean([bool(x) for x in secret_scan.scan([f"use {key} for it" for key in keys], net)]) > 0.9
+        assert secret_scan.scan(["a well-known day, 2024-11-12, for 555-1234 people", None, ""], net) == [[], [], []]
+
+
+def test_redaction_joins_overlaps(frame):
     df = frame([(1, "a password=abcdefgh b"), (2, "clean"), (3, None), (4, "token=" + "0f" * 15 + "!")])
-    assert secret_scan.train(df) is None
     spans = df.withColumn("spans", secret_scan.secrets(F.col("text"), None))
     clean = {r[0]: r[1] for r in spans.select("doc_id", secret_scan.redact(F.col("text"), F.col("spans"))).collect()}
     assert clean == {1: "a [secret] b", 2: "clean", 3: None, 4: "[secret]!"}

@@ -11,8 +11,8 @@ What no pattern confirms is unlabelled: it is a counterexample only if networks
 secret. Scores are calibrated on findings held back from training, and the threshold is the highest that still finds the
 asked share of the secrets there.
 
-Spans are code points of the text, the end exclusive. A null text has none. With fewer than `LEAST_FINDINGS` findings of
-either kind no network is trained, and only the patterns report.
+The same generated keys and plain strings join the findings of every table, so that there is a network however few
+secrets or other strings a table has. Spans are code points of the text, the end exclusive. A null text has none.
 """
 
 from __future__ import annotations
@@ -45,6 +45,8 @@ LEARNED = "learned"
 
 BEFORE, WIDTH, FILTERS, KERNEL = 24, 80, 24, 5
 LEAST_FINDINGS = 20
+#: Random keys, and as many plain strings, that join the findings of every table.
+GENERATED = 200
 #: Disguised copies of each confirmed finding, and the alphabets of their keys.
 DISGUISES = 3
 ALPHABETS = (
@@ -174,6 +176,29 @@ def _calibrated(logit: np.ndarray, secret: np.ndarray) -> tuple[float, float]:
     return slope, offset
 
 
+def generated(n: int = GENERATED, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
+    """(codes, secret): windows of n random keys and of n strings that are none, such as dates, numbers and compounds."""
+    rng = random.Random(seed)
+    syllable = lambda: rng.choice("bcdfghklmnprstvw") + rng.choice("aeiou") + rng.choice(["", "n", "r", "s", "t", "ng"])
+    word = lambda: "".join(syllable() for _ in range(rng.randint(2, 4)))
+    digits = lambda k: "".join(rng.choices(string.digits, k=k))
+    key = lambda: "".join(rng.choices(rng.choice(ALPHABETS), k=rng.randint(12, 48)))
+    plain = (
+        lambda: f"{word()}-{word()}",
+        lambda: f"{word()}/{word()}/{word()}",
+        lambda: f"{word()}_{word()}".upper(),
+        lambda: f"20{digits(2)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}",
+        lambda: f"{digits(3)}-{digits(4)}",
+        lambda: digits(rng.randint(6, 16)),
+    )
+    rows = []
+    for i in range(2 * n):
+        before = f"{word()} {word()} " + (word()[:8] + rng.choice(SIGNS) if rng.random() < 0.5 else "")
+        found = key() if i % 2 else rng.choice(plain)()
+        rows += [(codes, i % 2 == 1) for codes in windows(f"{before}{found} {word()} {word()}", len(before), len(before) + len(found))]
+    return np.array([codes for codes, _ in rows]), np.array([secret for _, secret in rows])
+
+
 def fit_confirmed(codes: np.ndarray, confirmed: np.ndarray) -> Network | None:
     """Train on confirmed secrets and on those unlabelled findings that a network trained on the other half finds unlike them.
 
@@ -211,7 +236,7 @@ def findings(documents: DataFrame, text: str = "text") -> DataFrame:
     return documents.select(F.col(text).alias("text")).mapInPandas(of, "codes binary, confirmed boolean, disguised boolean")
 
 
-def train(documents: DataFrame, text: str = "text", sample_texts: int = 40_000, most_findings: int = 20_000) -> Network | None:
+def train(documents: DataFrame, text: str = "text", sample_texts: int = 40_000, most_findings: int = 20_000) -> Network:
     """Fit on the findings of about `sample_texts` texts that a hash of the text picks; small tables are used whole.
 
     Of the confirmed and of the unlabelled findings, half of `most_findings` are used at most, picked by a hash too.
@@ -220,11 +245,10 @@ def train(documents: DataFrame, text: str = "text", sample_texts: int = 40_000,
     part = F.pmod(F.xxhash64(text, F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20))
     every = materialize(findings(documents.where(part), text).distinct())
     some = [every.where(kind).orderBy(F.xxhash64("codes"), "codes").limit(most_findings // 2).toPandas() for kind in ("confirmed", "not confirmed")]
-    if min((~x["disguised"].astype(bool)).sum() for x in some) < LEAST_FINDINGS:
-        return None
     found = pd.concat(some, ignore_index=True)
-    codes = np.array([np.frombuffer(c, np.uint8) for c in found["codes"]]).reshape(-1, WIDTH)
-    return fit_confirmed(codes, found["confirmed"].to_numpy(bool))
+    codes = np.array([np.frombuffer(c, np.uint8) for c in found["codes"]], np.uint8).reshape(-1, WIDTH)
+    more, secret = generated()
+    return fit_confirmed(np.concatenate([codes, more]), np.concatenate([found["confirmed"].to_numpy(bool), secret]))
 
 
 def scan(texts: list[str | None], net: Network | None) -> list[list[dict]]:
