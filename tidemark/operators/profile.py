@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import HISTOGRAM_BINS, PERCENTILES, PROFILED_NUMERIC, TARGET
 from tidemark.functions.stats import inner_edge_bin
+from tidemark.operators.percentiles import percentiles
 
 
 def long_numeric(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
@@ -27,25 +28,26 @@ def numeric_profile(df: DataFrame, columns: tuple[str, ...] = PROFILED_NUMERIC,
     """Count, nulls, mean, sample std, min, max and percentiles per column.
 
     Percentiles interpolate linearly between order statistics at (m-1)·p/100.
-    The exact `percentile` holds each feature's distinct values; pass
-    `approx_accuracy` to use the bounded-memory `percentile_approx` instead,
-    whose rank error is at most 1/accuracy of the non-null count.
+    They are exact and take several passes; pass `approx_accuracy` for a
+    single one with `percentile_approx`, whose rank error is at most
+    1/accuracy of the non-null count.
     """
     v = F.col("value")
-    fractions = [p / 100.0 for p in PERCENTILES]
-    if approx_accuracy is None:
-        pct = F.percentile(v, F.array(*[F.lit(f) for f in fractions]))
-    else:
-        pct = F.percentile_approx(v, fractions, approx_accuracy)
-    agg = long_numeric(df, columns).groupBy("feature").agg(
+    values = long_numeric(df, columns)
+    approx = [] if approx_accuracy is None else [F.percentile_approx(v, [p / 100.0 for p in PERCENTILES], approx_accuracy).alias("_pct")]
+    agg = values.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(v.isNull()).alias("null_count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
-        pct.alias("_pct"),
+        *approx,
     )
+    if approx_accuracy is None:
+        exact = percentiles(values, PERCENTILES).withColumnRenamed("percentiles", "_pct")
+        # One row per feature on both sides.
+        agg = agg.join(F.broadcast(exact), "feature", "left")
     return agg.select(
         "feature",
         "n_rows",
