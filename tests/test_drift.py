@@ -141,6 +141,15 @@ def test_sliding_spearman_matches_each_window(spark, group_rows):
             assert got[(f, a)][1] == pytest.approx(_brute_spearman([p[0] for p in w], [p[1] for p in w]), abs=1e-9)
 
 
+def test_ranked_groups_return_one_row_per_window(spark):
+    rows = [("a", h, float(h * 10 + i), float(-i), 1) for h in range(10) for i in range(10)]
+    pairs = spark.createDataFrame(rows, "feature string, h long, x double, y double, w long")
+    cells = pairs.withColumns({"own_range": F.lit(0), "y_range": F.lit(0), "x_range": F.lit(0)})
+    counts = pairs.drop("y").withColumns({"y_range": F.lit(0), "x_range": F.lit(0)})
+    got = correlation._cell_sums(cells, counts, (4, 9), 5, 1, 3).orderBy("as_of_h").collect()
+    assert [(r["as_of_h"], r["n"]) for r in got] == [(h, 50.0) for h in range(4, 10)]
+
+
 def test_exempt_psi_breach_does_not_raise_drift(spark):
     cfg = MonitorConfig()
     t = datetime(2024, 8, 1)
