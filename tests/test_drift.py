@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.config import MonitorConfig
-from tidemark.functions.stats import inner_edge_bin, kl_term, psi_term
-from tidemark.operators import alerts, correlation, performance, profile, sliding
+from tidemark.functions.stats import edge_count, inner_edge_bin, kl_term, psi_term
+from tidemark.functions.time import hour_index
+from tidemark.operators import alerts, correlation, drift, performance, profile, sliding
 
 
 def _sum_terms(spark, pairs, term):
@@ -39,6 +40,35 @@ def test_bins_compare_with_stored_edges(spark):
     assert bins == [0, 0, 1, 2, 2, 0, 2, 1]
 
 
+def test_known_edges_give_the_same_bins(spark):
+    inner = [1.0, 2.0, 2.0, 3.5, 7.0]
+    values = [-math.inf, 0.5, 1.0, 1.5, 2.0, 3.4, 3.5, 7.0, 8.0, math.inf, math.nan]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    stored = F.array(*[F.lit(e) for e in (0.0, *inner, 9.0)])
+    rows = df.select(edge_count(inner, F.col("x")).alias("known"), inner_edge_bin(stored, F.col("x")).alias("stored")).collect()
+    assert [r["known"] for r in rows] == [r["stored"] for r in rows] == [0, 0, 1, 1, 3, 3, 4, 5, 5, 5, 5]
+
+
+def test_hours_do_not_depend_on_the_session_zone(spark):
+    times = spark.createDataFrame([("1960-04-24 02:40:00",), ("1969-12-31 23:59:59",), ("1970-01-01 01:00:00",)], "t string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        hours = [r["h"] for r in times.select(hour_index(F.col("t").cast("timestamp_ntz")).alias("h")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert hours == [-84934, -1, 1]
+
+
+def test_numeric_inputs_are_binned_without_a_join(spark):
+    rows = [(datetime(2024, 7, 1), 0.5, None), (datetime(2024, 7, 1), None, 2.0), (datetime(2024, 7, 1), 2.5, 1.0)]
+    joined = spark.createDataFrame(rows, "ts timestamp_ntz, a double, b double")
+    edges = spark.createDataFrame([("a", [0.0, 1.0, 2.0, 3.0]), ("b", None)], "feature string, bin_edges array<double>")
+    binned = drift.bin_rows(joined, None, edges, ("a", "b", "c"), ())
+    assert sorted((r["feature"], str(r["bin"])) for r in binned.collect()) == [("a", "-2"), ("a", "0"), ("a", "2"), ("b", "-2"), ("b", "None"), ("b", "None")]
+    plan = binned._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "lambda" not in plan
+
+
 def test_numeric_profile_counts_nulls(spark):
     df = spark.createDataFrame([(1.0,), (None,), (3.0,), (None,), (5.0,)], "lag_1h double")
     row = profile.numeric_profile(df, ("lag_1h",)).first()
