@@ -171,6 +171,14 @@ def test_sliding_spearman_matches_each_window(spark, group_rows):
             assert got[(f, a)][1] == pytest.approx(_brute_spearman([p[0] for p in w], [p[1] for p in w]), abs=1e-9)
 
 
+def test_a_feature_with_few_values_is_not_split_for_one_with_many(spark):
+    rows = [("many", h, float(h * 10 + i)) for h in range(20) for i in range(10)] + [("few", h, 1.0) for h in range(20)]
+    values = spark.createDataFrame(rows, "feature string, h long, x double")
+    ends = correlation._range_bounds(values, "x", 2, 10, 50)
+    assert ends["few"] == [] and len(ends["many"]) == 4
+    assert ends["many"] == pytest.approx([40, 80, 120, 160], abs=2)
+
+
 def test_ranked_groups_return_one_row_per_window(spark):
     rows = [("a", h, float(h * 10 + i), float(-i), 1) for h in range(10) for i in range(10)]
     pairs = spark.createDataFrame(rows, "feature string, h long, x double, y double, w long")
