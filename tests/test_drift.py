@@ -150,6 +150,21 @@ def test_spearman_ranks_ties_by_average(spark):
     assert got["const"][1] is None and got["few"] == (5, None)
 
 
+def test_rows_are_copied_to_the_ranges_by_the_hour(spark, monkeypatch):
+    value = lambda seed: (F.abs(F.hash("id", F.lit(seed))) % 1000).cast("double")
+    hour = F.timestamp_add("HOUR", (F.col("id") % 150).cast("int"), F.lit("2024-07-01 00:00:00").cast("timestamp_ntz"))
+    df = spark.range(6000).select(hour.alias("ts"), value(1).alias("a"), (value(1) + value(2)).alias("predicted_demand"))
+    h0 = df.select(F.min(hour_index(F.col("ts")))).first()[0]
+    copied, copies = [], correlation._copies
+    monkeypatch.setattr(correlation, "_copies", lambda *args: copied.append(copies(*args).count()) or copies(*args))
+    found = [
+        {(r.as_of_h, r.n_pairs): r.rho for r in correlation.sliding_spearman(df, ("a",), h0 + 20, h0 + 149, 20, block=block, group_rows=rows).collect()}
+        for block, rows in ((130, 3000), (7, 1_000_000))
+    ]
+    assert len(found[0]) == 130 and found[0] == pytest.approx(found[1])
+    assert all(150 < n <= 150 * 3 * 3 for n in copied[:2]) and all(n <= 150 for n in copied[2:])
+
+
 @pytest.mark.parametrize("group_rows", [30_000, 12])
 def test_sliding_spearman_matches_each_window(spark, group_rows):
     random.seed(9)
